@@ -36,16 +36,16 @@ def length_quantiles(lengths: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: int =
     )
 
 
-def _cut(counts: pd.Series, k: int) -> pd.Series:
-    """Subtract the (k+1)-th largest counter from all and keep the positive ones."""
-    if len(counts) <= k:
-        return counts
-    floor = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - floor
-    return counts[counts > 0]
-
-
 def _summarize(k: int):
+    # everything the task needs is defined in here, so executors need only pandas
+    def cut(counts: pd.Series) -> pd.Series:
+        """Subtract the (k+1)-th largest counter from all and keep the positive ones."""
+        if len(counts) <= k:
+            return counts
+        floor = counts.nlargest(k + 1).iloc[-1]
+        counts = counts - floor
+        return counts[counts > 0]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         seen = 0
@@ -54,7 +54,7 @@ def _summarize(k: int):
                 continue
             seen += int(batch["w"].sum())
             counts = batch.groupby("term", sort=False)["w"].sum()
-            summary = _cut(summary.add(counts, fill_value=0).astype("int64"), k)
+            summary = cut(summary.add(counts, fill_value=0).astype("int64"))
         out = pd.DataFrame({"term": summary.index.astype(object), "count": summary.values.astype("int64")})
         # one extra row carries the task's total weight, so N needs no second pass
         total = pd.DataFrame({"term": [None], "count": [seen]})

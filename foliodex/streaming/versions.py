@@ -1,0 +1,64 @@
+"""A table kept up to date by a stream, one complete version per micro-batch.
+
+Without a table format that offers MERGE, a micro-batch upserts by writing a
+new version: the previous version minus the changed keys, plus the changed
+rows.  Version ``b`` lives in ``<root>/batch=<b>``; the version before any
+batch is ``batch=-1``.  A batch that is replayed after a restart rebuilds its
+own version from the one before it, so replays are idempotent, and readers
+always take the highest version.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from foliodex.sources import store
+
+INITIAL = -1
+_VERSION = re.compile(r"/batch=(-?[0-9]+)/")
+
+
+def version_path(root: str, batch_id: int) -> str:
+    return f"{root}/batch={batch_id}"
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed version numbers under ``root``, ascending.
+
+    Taken from the file listing rather than from rows, so an empty version
+    (its one schema-only file) still counts.
+    """
+    files = spark.read.parquet(root).inputFiles()
+    return sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))})
+
+
+def read_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(version_path(root, batch_id))
+
+
+def latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The newest version, or the newest one older than ``before``."""
+    vs = [v for v in versions(spark, root) if before is None or v < before]
+    if not vs:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return read_version(spark, root, vs[-1])
+
+
+def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    store.save(df, version_path(root, batch_id))
+
+
+def upsert(previous: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """``previous`` with every row whose keys appear in ``changed`` replaced by ``changed``'s rows."""
+    cols = previous.columns
+    kept = previous.join(changed.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(changed.select(*cols))
+
+
+def replace_groups(previous: DataFrame, fresh: DataFrame, group_keys: DataFrame, key: str) -> DataFrame:
+    """Drop every row of ``previous`` whose ``key`` is in ``group_keys``, then add ``fresh``."""
+    kept = previous.join(group_keys.select(key).distinct(), key, "left_anti")
+    return kept.unionByName(fresh.select(*previous.columns))
+
