@@ -25,13 +25,13 @@ from foliodex.sources import text_index
 
 
 def line_corpus(spark: SparkSession, sf_dir: str, id_by: str = "name") -> DataFrame:
-    lines = tables.read_distinct(spark, sf_dir, "shelf_lines")
+    lines = tables.read_distinct(spark, sf_dir, "shelf_lines", ["text"])
     doc = tx.base_name("path") if id_by == "name" else F.col("path")
     return lines.select(doc.alias("doc_id"), "text")
 
 
 def file_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
-    files = tables.read_distinct(spark, sf_dir, "shelf_files")
+    files = tables.read_distinct(spark, sf_dir, "shelf_files", ["path", "text"])
     return files.select(tx.base_name("path").alias("doc_id"), "text")
 
 

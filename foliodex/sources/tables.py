@@ -1,9 +1,12 @@
 """Readers for the service's tables, each with its fixed schema and its copy rule.
 
-The tables arrive with repeated deliveries.  Each reader's ``distinct_*``
-companion keeps one row per copy key; Spark plans that as a hash aggregate with
-map-side partial dedup, so a key that is copied many times costs one row per
-map task in the shuffle, not one row per copy.
+The tables arrive with repeated deliveries, and rows that share a table's copy
+key are identical.  :func:`read_distinct` therefore keeps the copy key plus the
+columns a job needs and drops repeated rows with ``distinct()``.  Spark plans
+that as a hash aggregate keyed on those columns, with map-side partial dedup:
+a row copied many times costs one row per map task in the shuffle, and no text
+is sorted (``dropDuplicates(keys)`` would keep the text in a ``first()``
+buffer, which forces a sort-based aggregate).
 """
 
 from __future__ import annotations
@@ -83,11 +86,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def drop_copies(df: DataFrame, name: str) -> DataFrame:
-    """Keep one row per copy key of table ``name``."""
-    return df.dropDuplicates(COPY_KEYS[name])
+def drop_copies(df: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Keep one row per copy key of table ``name``, with the key and ``columns``."""
+    keys = COPY_KEYS[name]
+    wanted = keys + [c for c in (columns or df.columns) if c not in keys]
+    return df.select(*wanted).distinct()
 
 
-def read_distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table and keep one row per copy key."""
-    return drop_copies(read_table(spark, folder, name), name)
+def read_distinct(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read a table and keep one row per copy key (all columns unless ``columns`` is given)."""
+    return drop_copies(read_table(spark, folder, name), name, columns)
