@@ -62,7 +62,7 @@ def requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.read_distinct(spark, sf_dir, "search_requests")
 
 
-# DuckDB building blocks for the reference SQL of the jobs, over the tables as views.
+# DuckDB building blocks for the SQL that states each job's result, over the tables as views.
 LINE_POSTINGS_CTE = r"""
 lines AS (SELECT DISTINCT path, byte_offset, text FROM shelf_lines),
 line_pieces AS (

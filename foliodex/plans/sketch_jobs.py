@@ -1,6 +1,6 @@
 """Approximate statistics jobs, each a single bounded-memory pass.
 
-Their results are estimates, so they have no reference SQL; the tests check
+Their results are estimates, so no SQL states them exactly; the tests check
 them against exact counts within the stated error.
 """
 
