@@ -38,6 +38,8 @@ def rank_within(
     spark = df.sparkSession
     scratch_root(spark)  # makes sure a checkpoint directory is set
     n = num_partitions or shuffle_partitions(spark)
+    if not group_cols:
+        return _rank_all(df, order, rank_col, n)
     groups = [F.col(c) for c in group_cols]
     ranged = df.repartitionByRange(n, *groups, *order).withColumn("_pid", F.spark_partition_id())
     local = Window.partitionBy("_pid", *group_cols).orderBy(*order)
@@ -58,3 +60,24 @@ def rank_within(
     return joined.withColumn(rank_col, F.col("_local") + F.coalesce(F.col("_off"), F.lit(0)).cast("bigint")).drop(
         "_pid", "_local", "_off", "_spid", *[f"_s_{c}" for c in group_cols]
     )
+
+
+def _rank_all(df: DataFrame, order: list[Column], rank_col: str, n: int) -> DataFrame:
+    """Ranks over the whole DataFrame (one group), with no shuffle beyond the range partitioning.
+
+    After a sort within each range partition, ``monotonically_increasing_id``
+    is the partition's index in its upper bits and the row's position in the
+    lower ones, so a row's rank is its position plus the sizes of all earlier
+    partitions.  The table of sizes has one row per partition.
+    """
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    numbered = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_mid", F.monotonically_increasing_id()
+    ).checkpoint(eager=True)
+    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    starts = sizes.select(
+        "_pid", "_first", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off")
+    )
+    joined = numbered.join(F.broadcast(starts), "_pid")
+    rank = F.col("_mid") - F.col("_first") + F.col("_off") + F.lit(1)
+    return joined.withColumn(rank_col, rank.cast("bigint")).drop("_pid", "_mid", "_first", "_off")

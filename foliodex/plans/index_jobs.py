@@ -234,6 +234,12 @@ def inverted_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return px.inverted_index(cx.line_postings(spark, sf_dir))
 
 
+INVERTED_INDEX_SQL = with_ctes(
+    LINE_POSTINGS_CTE,
+    body="SELECT term, list({'doc_id': doc_id, 'tf': tf} ORDER BY tf DESC, doc_id) AS postings FROM lp GROUP BY term",
+)
+
+
 def sort_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The line index's terms in byte order with 1-based positions."""
     return px.vocabulary(cx.line_postings(spark, sf_dir)).select("term", "pos")
