@@ -138,6 +138,24 @@ GROUP BY term, chunk""",
 )
 
 
+def text_index_round_trip(
+    spark: SparkSession, sf_dir: str, max_postings: int = 1000, out: str | None = None
+) -> DataFrame:
+    """Write the line index as chunked text files, read the folder back and import it.
+
+    The result equals the line postings of every writable document; any
+    difference points at a writer or reader fault.
+    """
+    folder = _out(spark, out, "text_index_round_trip")
+    store.save_text(px.text_lines_chunked(cx.line_postings(spark, sf_dir), max_postings), folder)
+    return tix.import_postings(tix.read_folder(spark, folder))
+
+
+TEXT_INDEX_ROUND_TRIP_SQL = with_ctes(
+    LINE_POSTINGS_CTE, body="SELECT term, doc_id, tf FROM lp WHERE NOT regexp_matches(doc_id, '[ \\t\\r\\n]')"
+)
+
+
 def import_text_index(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Load the stored text index from all part files; quarantine malformed lines; store the postings."""
     lines = cx.index_lines(spark, sf_dir)

@@ -48,6 +48,24 @@ def ranked_search_letters(spark: SparkSession, sf_dir: str, q: str | Sequence[st
 RANKED_SEARCH_LETTERS_SQL = with_ctes(FILE_POSTINGS_CTE, _QUERY_CTE, body=_ranked_sql("fp"))
 
 
+def ranked_search_by_path(
+    spark: SparkSession, sf_dir: str, q: str | Sequence[str] = DEFAULT_QUERY
+) -> DataFrame:
+    """Rank the line corpus's files, each named by its full path, by summed counts.
+
+    Same-named files on different shelves rank separately here, unlike in the
+    base-name index.
+    """
+    return sx.search(cx.line_postings(spark, sf_dir, id_by="path"), q)
+
+
+RANKED_SEARCH_BY_PATH_SQL = with_ctes(
+    LINE_POSTINGS_CTE.replace("regexp_replace(path, '^.*/', '') AS doc_id", "path AS doc_id"),
+    _QUERY_CTE,
+    body=_ranked_sql("lp"),
+)
+
+
 def phrase_search(spark: SparkSession, sf_dir: str, q: str | Sequence[str] = DEFAULT_QUERY) -> DataFrame:
     """Rank documents of the stored text index for a bag of words."""
     return sx.search(cx.stored_index(spark, sf_dir), q)
