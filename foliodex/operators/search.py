@@ -70,6 +70,20 @@ def scores(postings: DataFrame, query: str | Sequence[str]) -> DataFrame:
     )
 
 
+def nonzero_scores(postings: DataFrame, query: str | Sequence[str]) -> DataFrame:
+    """:func:`scores` without documents whose sum is zero (a stored index may hold counts of 0 or below)."""
+    return scores(postings, query).where(F.col("score") != 0)
+
+
+def union_hits(postings: DataFrame, words: Sequence[str]) -> DataFrame:
+    """``(term, doc_id, tf)``: each word's postings one after another, duplicates kept.
+
+    One scan with ``term IN (...)`` and a join to the word list yields the
+    same rows as a union of one filter per word.
+    """
+    return match_terms(postings, list(words)).select("term", "doc_id", "tf")
+
+
 def rank_scores(scored: DataFrame) -> DataFrame:
     """Add ``rank``: score descending, then doc_id ascending in code-point order."""
     return rank_within(scored, [], [F.desc("score"), F.asc("doc_id")], "rank").select("rank", "doc_id", "score")

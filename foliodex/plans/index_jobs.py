@@ -258,6 +258,19 @@ INVERTED_INDEX_SQL = with_ctes(
 )
 
 
+def sort_posting_lists(spark: SparkSession, sf_dir: str, terms: tuple[str, ...] = ("the", "der")) -> DataFrame:
+    """Each posting of the given terms with its 1-based place in its term's list (tf descending, doc_id)."""
+    postings = cx.line_postings(spark, sf_dir).where(F.col("term").isin(list(terms)))
+    return px.posting_positions(postings).select("term", "doc_id", "tf", "pos")
+
+
+SORT_POSTING_LISTS_SQL = with_ctes(
+    LINE_POSTINGS_CTE,
+    body="""SELECT term, doc_id, tf, (row_number() OVER (PARTITION BY term ORDER BY tf DESC, doc_id))::BIGINT AS pos
+FROM lp WHERE term IN ('the', 'der')""",
+)
+
+
 def sort_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The line index's terms in byte order with 1-based positions."""
     return px.vocabulary(cx.line_postings(spark, sf_dir)).select("term", "pos")

@@ -66,6 +66,41 @@ RANKED_SEARCH_BY_PATH_SQL = with_ctes(
 )
 
 
+def score_documents(spark: SparkSession, sf_dir: str, q: str | Sequence[str] = DEFAULT_QUERY) -> DataFrame:
+    """Unranked ``(doc_id, score)``: summed counts of the query's words per document of the line index."""
+    return sx.scores(cx.line_postings(spark, sf_dir), q)
+
+
+SCORE_DOCUMENTS_SQL = with_ctes(
+    LINE_POSTINGS_CTE,
+    _QUERY_CTE,
+    body="SELECT doc_id, sum(tf)::BIGINT AS score FROM lp JOIN q USING (term) GROUP BY doc_id",
+)
+
+
+def filter_nonzero_score(spark: SparkSession, sf_dir: str, q: str | Sequence[str] = "der") -> DataFrame:
+    """Per document of the file index, the summed counts of the query's words, zero sums left out."""
+    return sx.nonzero_scores(cx.file_postings(spark, sf_dir), q)
+
+
+FILTER_NONZERO_SCORE_SQL = with_ctes(
+    FILE_POSTINGS_CTE,
+    body="""SELECT doc_id, sum(CASE WHEN term = 'der' THEN tf ELSE 0 END)::BIGINT AS score
+FROM fp GROUP BY doc_id HAVING sum(CASE WHEN term = 'der' THEN tf ELSE 0 END) <> 0""",
+)
+
+
+def union_hits(spark: SparkSession, sf_dir: str, words: tuple[str, ...] = ("the", "of")) -> DataFrame:
+    """The file index's postings of each word in turn, duplicates kept, as a search adds them up."""
+    return sx.union_hits(cx.file_postings(spark, sf_dir), words)
+
+
+UNION_HITS_SQL = with_ctes(
+    FILE_POSTINGS_CTE,
+    body="SELECT term, doc_id, tf FROM fp WHERE term = 'the' UNION ALL SELECT term, doc_id, tf FROM fp WHERE term = 'of'",
+)
+
+
 def phrase_search(spark: SparkSession, sf_dir: str, q: str | Sequence[str] = DEFAULT_QUERY) -> DataFrame:
     """Rank documents of the stored text index for a bag of words."""
     return sx.search(cx.stored_index(spark, sf_dir), q)
