@@ -21,15 +21,16 @@ _roots: dict[str, str] = {}
 _made: set[str] = set()
 
 
-def build_session(master: str = "local[*]", app_name: str = "foliodex", **conf: str) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "foliodex", **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
-    Adaptive execution stays on so that shuffle partitions are coalesced and
-    skewed join partitions are split at run time; the UI stays off.
+    ``master`` is left to ``spark-submit`` when not given.  Adaptive execution
+    stays on so that shuffle partitions are coalesced and skewed join
+    partitions are split at run time; the UI stays off.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
