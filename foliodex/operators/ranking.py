@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliodex.session import scratch_root, shuffle_partitions
+from foliodex.session import scratch_root
 
 
 def rank_within(
@@ -37,11 +37,10 @@ def rank_within(
     """
     spark = df.sparkSession
     scratch_root(spark)  # makes sure a checkpoint directory is set
-    n = num_partitions or shuffle_partitions(spark)
     if not group_cols:
-        return _rank_all(df, order, rank_col, n)
+        return _rank_all(df, order, rank_col, num_partitions)
     groups = [F.col(c) for c in group_cols]
-    ranged = df.repartitionByRange(n, *groups, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _ranges(df, [*groups, *order], num_partitions).withColumn("_pid", F.spark_partition_id())
     local = Window.partitionBy("_pid", *group_cols).orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(local).cast("bigint")).checkpoint(eager=True)
 
@@ -62,7 +61,19 @@ def rank_within(
     )
 
 
-def _rank_all(df: DataFrame, order: list[Column], rank_col: str, n: int) -> DataFrame:
+def _ranges(df: DataFrame, keys: list[Column], num_partitions: int | None) -> DataFrame:
+    """Range-partition on ``keys``.
+
+    Without an explicit count, adaptive execution may merge neighbouring
+    ranges of a small result; merged partitions are still contiguous ranges,
+    which is all the numbering needs.
+    """
+    if num_partitions is None:
+        return df.repartitionByRange(*keys)
+    return df.repartitionByRange(num_partitions, *keys)
+
+
+def _rank_all(df: DataFrame, order: list[Column], rank_col: str, num_partitions: int | None) -> DataFrame:
     """Ranks over the whole DataFrame (one group), with no shuffle beyond the range partitioning.
 
     After a sort within each range partition, ``monotonically_increasing_id``
@@ -70,7 +81,7 @@ def _rank_all(df: DataFrame, order: list[Column], rank_col: str, n: int) -> Data
     lower ones, so a row's rank is its position plus the sizes of all earlier
     partitions.  The table of sizes has one row per partition.
     """
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = _ranges(df, order, num_partitions).sortWithinPartitions(*order)
     numbered = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     ).checkpoint(eager=True)

@@ -45,3 +45,16 @@ def test_global_rank_spans_partitions(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "doc_id string, score bigint")
     assert rank_within(df, [], [F.desc("score"), F.asc("doc_id")]).count() == 0
+
+
+def test_default_partitioning_matches_brute_force(spark):
+    # adaptive execution may merge neighbouring ranges here; ranks must not change
+    rnd = random.Random(11)
+    rows = [(g % 5, f"d{i:05d}", rnd.randint(1, 3)) for g in range(5) for i in range(rnd.randint(1, 900))]
+    rows = list({(r[0], r[1]): r for r in rows}.values())
+    df = spark.createDataFrame(rows, "g int, doc_id string, score bigint")
+    grouped = rank_within(df, ["g"], [F.desc("score"), F.asc("doc_id")], "rank")
+    assert {(r["g"], r["doc_id"]): r["rank"] for r in grouped.collect()} == _brute(rows, lambda r: r[0])
+    whole = rank_within(df.drop("g"), [], [F.desc("score"), F.asc("doc_id")], "rank")
+    ranks = sorted(r["rank"] for r in whole.collect())
+    assert ranks == list(range(1, len(rows) + 1))
