@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from foliodex.functions import text as tx
 
-STATE_SCHEMA = "path string, doc_id string, text string, changed_at timestamp"
-
 
 def listed_state(files: DataFrame) -> DataFrame:
     """``(path, text, changed_at, file_id)``: one row per listed path."""

@@ -85,6 +85,3 @@ def made_here(path: str) -> bool:
     with _lock:
         return os.path.normpath(path) in _made
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

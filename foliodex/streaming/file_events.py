@@ -11,6 +11,7 @@ versioned folder-state table and rebuilds the postings of their documents
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,6 @@ from foliodex.operators import postings as px
 from foliodex.sources import tables
 from foliodex.streaming import versions
 
-STATE_SCHEMA = "path string, doc_id string, text string, changed_at timestamp, present boolean"
-
 
 def initial_state(files: DataFrame) -> DataFrame:
     """The folder as listed, before any event: one row per path."""
@@ -47,7 +46,7 @@ def run(
     """
     try:
         versions.versions(spark, state_root)
-    except Exception:
+    except AnalysisException:  # no version written yet
         start = initial_state(files)
         versions.write_version(start, state_root, versions.INITIAL)
         state0 = versions.read_version(spark, state_root, versions.INITIAL)

@@ -11,6 +11,7 @@ live in the checkpoint folder, so a stopped query resumes where it left off.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from foliodex.functions import text as tx
@@ -29,7 +30,7 @@ def _run(postings: DataFrame, checkpoint: str, index_root: str) -> None:
     spark = postings.sparkSession
     try:
         versions.versions(spark, index_root)
-    except Exception:
+    except AnalysisException:  # no version written yet
         versions.write_version(spark.createDataFrame([], POSTINGS_SCHEMA), index_root, versions.INITIAL)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
