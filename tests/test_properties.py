@@ -79,3 +79,47 @@ def test_text_round_trip_keeps_writable_postings(spark):
     lines = px.text_lines(p).selectExpr("'part' AS part_file", "0L AS line_no", "line AS value")
     back = sorted(map(tuple, tix.import_postings(lines).collect()))
     assert back == sorted(map(tuple, px.writable(p).collect()))
+
+
+NAME_CHARS = st.sampled_from(list("abcXYZ09._-+%é日") + [" ", "\u000b", "\f", "\U0001d400"])
+names = st.text(NAME_CHARS, min_size=1, max_size=6)
+postings_rows = st.lists(
+    st.tuples(st.sampled_from(["", "the", "cat", "zz"]), names, st.integers(min_value=1, max_value=2**31 - 1)),
+    min_size=1,
+    max_size=25,
+    unique_by=lambda r: (r[0], r[1]),
+)
+
+
+@SETTINGS
+@given(rows=postings_rows, chunk=st.integers(min_value=1, max_value=4))
+def test_text_format_round_trips_odd_names(spark, rows, chunk):
+    from foliodex.sources import text_index as tix
+
+    p = spark.createDataFrame(rows, "term string, doc_id string, tf bigint")
+    for lines in (px.text_lines(p), px.text_lines_chunked(p, chunk)):
+        back = tix.import_postings(lines.selectExpr("'part' AS part_file", "0L AS line_no", "line AS value"))
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.integers(0, 3), st.text("abc", min_size=1, max_size=3), st.integers(0, 4)),
+        max_size=60,
+        unique_by=lambda r: (r[0], r[1]),
+    ),
+    parts=st.integers(1, 6),
+)
+def test_ranks_match_brute_force(spark, rows, parts):
+    from foliodex.operators.ranking import rank_within
+
+    df = spark.createDataFrame(rows, "g int, doc_id string, score bigint")
+    got = {(r["g"], r["doc_id"]): r["rank"] for r in rank_within(
+        df, ["g"], [F.desc("score"), F.asc("doc_id")], "rank", num_partitions=parts
+    ).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        expected.update({(g, r[1]): i for i, r in enumerate(members, start=1)})
+    assert got == expected
