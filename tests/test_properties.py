@@ -81,7 +81,8 @@ def test_text_round_trip_keeps_writable_postings(spark):
     assert back == sorted(map(tuple, px.writable(p).collect()))
 
 
-NAME_CHARS = st.sampled_from(list("abcXYZ09._-+%é日") + [" ", "\u000b", "\f", "\U0001d400"])
+# names the format can hold: no-break space, vertical tab and form feed are fine; space, tab, CR and LF are not
+NAME_CHARS = st.sampled_from(list("abcXYZ09._-+%é日") + ["\u00a0", "\u000b", "\f", "\U0001d400"])
 names = st.text(NAME_CHARS, min_size=1, max_size=6)
 postings_rows = st.lists(
     st.tuples(st.sampled_from(["", "the", "cat", "zz"]), names, st.integers(min_value=1, max_value=2**31 - 1)),
