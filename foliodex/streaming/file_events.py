@@ -20,6 +20,7 @@ from foliodex.operators import changes
 from foliodex.operators import postings as px
 from foliodex.sources import tables
 from foliodex.streaming import versions
+from foliodex.streaming.settings import started_with
 
 
 def initial_state(files: DataFrame) -> DataFrame:
@@ -38,6 +39,7 @@ def run(
     state_root: str,
     index_root: str,
     files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> None:
     """Process every ``file_events`` file now in ``source``, then stop.
 
@@ -76,14 +78,13 @@ def run(
         previous = versions.latest(spark, index_root, before=batch_id).select("term", "doc_id", "tf")
         versions.write_version(versions.replace_groups(previous, fresh, touched, "doc_id"), index_root, batch_id)
 
-    query = (
+    writer = (
         deciding.writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    started_with(spark, state_partitions, writer.start).awaitTermination()
 
 
 def current_index(spark: SparkSession, index_root: str) -> DataFrame:

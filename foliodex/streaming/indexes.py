@@ -18,6 +18,7 @@ from foliodex.functions import text as tx
 from foliodex.operators import postings as px
 from foliodex.sources import tables
 from foliodex.streaming import versions
+from foliodex.streaming.settings import started_with
 
 POSTINGS_SCHEMA = "term string, doc_id string, tf bigint"
 
@@ -26,7 +27,7 @@ def _source(spark: SparkSession, folder: str, table: str, files_per_batch: int)
     return spark.readStream.schema(tables.SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _run(postings: DataFrame, checkpoint: str, index_root: str) -> None:
+def _run(postings: DataFrame, checkpoint: str, index_root: str, state_partitions: int | None) -> None:
     spark = postings.sparkSession
     try:
         versions.versions(spark, index_root)
@@ -38,32 +39,45 @@ def _run(postings: DataFrame, checkpoint: str, index_root: str) -> None:
         merged = versions.upsert(previous, changed.select("term", "doc_id", "tf"), ["term", "doc_id"])
         versions.write_version(merged, index_root, batch_id)
 
-    query = (
+    writer = (
         postings.writeStream.outputMode("update")
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    started_with(spark, state_partitions, writer.start).awaitTermination()
 
 
 def run_line_index(
-    spark: SparkSession, source: str, checkpoint: str, index_root: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    index_root: str,
+    files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> None:
-    """Process every ``shelf_lines`` file now in ``source`` into the line index, then stop."""
+    """Process every ``shelf_lines`` file now in ``source`` into the line index, then stop.
+
+    ``state_partitions`` sets the state's partition count on the first run of a
+    checkpoint (default: the session's shuffle partitions).
+    """
     lines = _source(spark, source, "shelf_lines", files_per_batch).dropDuplicates(tables.COPY_KEYS["shelf_lines"])
     corpus = lines.select(tx.base_name("path").alias("doc_id"), "text")
-    _run(px.build(corpus, "ascii"), checkpoint, index_root)
+    _run(px.build(corpus, "ascii"), checkpoint, index_root, state_partitions)
 
 
 def run_file_index(
-    spark: SparkSession, source: str, checkpoint: str, index_root: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    index_root: str,
+    files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> None:
     """Process every ``shelf_files`` file now in ``source`` into the file index, then stop."""
     files = _source(spark, source, "shelf_files", files_per_batch).dropDuplicates(tables.COPY_KEYS["shelf_files"])
     corpus = files.select(tx.base_name("path").alias("doc_id"), "text")
-    _run(px.build(corpus, "letters"), checkpoint, index_root)
+    _run(px.build(corpus, "letters"), checkpoint, index_root, state_partitions)
 
 
 def current_index(spark: SparkSession, index_root: str) -> DataFrame:
