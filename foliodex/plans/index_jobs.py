@@ -309,13 +309,20 @@ GROUP BY doc_id HAVING count(*) >= 2"""
 def profile_term_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Terms whose corpus totals differ between the ascii and letters profiles of the file corpus.
 
-    Both token streams are tagged and counted in one aggregation, so the file
-    corpus is deduplicated once and no join is needed.
+    Each file's terms under both profiles are exploded from the same row,
+    tagged by profile and counted in one aggregation: the corpus is read and
+    deduplicated once and no join is needed.
     """
     files = cx.file_corpus(spark, sf_dir)
-    a = tokenize.tokens(files, "ascii").select("term", F.lit(1).alias("a"), F.lit(0).alias("l"))
-    b = tokenize.tokens(files, "letters").select("term", F.lit(0).alias("a"), F.lit(1).alias("l"))
-    totals = a.unionByName(b).groupBy("term").agg(
+
+    def tagged(profile: str, a: int):
+        return F.transform(
+            tx.pieces_for(profile, "text"),
+            lambda p: F.struct(tx.term_for(profile, p).alias("term"), F.lit(a).alias("a"), F.lit(1 - a).alias("l")),
+        )
+
+    both = files.select(F.explode(F.concat(tagged("ascii", 1), tagged("letters", 0))).alias("t")).select("t.*")
+    totals = both.groupBy("term").agg(
         F.sum("a").cast("bigint").alias("total_ascii"), F.sum("l").cast("bigint").alias("total_letters")
     )
     return totals.where(F.col("total_ascii") != F.col("total_letters"))
