@@ -48,3 +48,16 @@ def test_copies_are_dropped_by_hash_not_sort(spark, folder, capsys):
     plan = plan_text(cx.line_corpus(spark, folder), capsys)
     assert "SortAggregate" not in plan
     assert "HashAggregate" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["ranked_search_ascii", "term_totals_all", "answer_percent_requests", "validate_requests", "term_document_percent_by_ordinal"],
+)
+def test_no_cross_or_nested_loop_joins(spark, folder, capsys, job):
+    from foliodex.plans import request_jobs, search_jobs, stats_jobs
+
+    module = next(m for m in (search_jobs, stats_jobs, request_jobs) if hasattr(m, job))
+    plan = plan_text(getattr(module, job)(spark, folder), capsys)
+    assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
