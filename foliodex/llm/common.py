@@ -17,6 +17,9 @@ from foliodex.session import scratch_path
 # so that what a task holds does not depend on how long its texts are.
 RUN_CHARS = 4_000_000
 
+# Remainders that tell which rows a join can need; as a broadcast table they take about 16 MB at most.
+REMAINDERS = 1 << 20
+
 DOCUMENTS = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -44,7 +47,7 @@ def store(df: DataFrame, name: str) -> DataFrame:
     executors that did it.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -103,6 +106,18 @@ def text_bucket(column: str, n: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))), F.lit(n))
 
 
+def only(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in the stored table ``wanted``, without shuffling all of ``rows``.
+
+    Most other rows go before the join: their hashed key leaves a remainder
+    that no wanted key has.  There are at most ``REMAINDERS`` of these, so they
+    are broadcast.
+    """
+    remainders = wanted.select(F.pmod(F.xxhash64(key), F.lit(REMAINDERS)).alias("_r")).distinct()
+    near = rows.withColumn("_r", F.pmod(F.xxhash64(key), F.lit(REMAINDERS))).join(F.broadcast(remainders), "_r", "left_semi")
+    return near.drop("_r").join(wanted.select(key), key, "left_semi")
+
+
 def number_within(rows: DataFrame, group: str, order: list[str], name: str, buckets: int) -> DataFrame:
     """Number the rows of each group from 0 without a gap, with no group in a single task.
 

@@ -4,23 +4,26 @@ Near copies are found by a partition join.  A line is split into one segment
 more than the edits allowed, so at least one segment survives them unchanged.
 The segments go into an index by length, place and content.  Every line then
 looks up its own substrings that could be such a segment of a line as long as
-itself or a little shorter.  Lines that meet there are compared with a banded
-bit-parallel edit distance.
+itself or a little shorter.  Lines that meet there and hold nearly the same
+letters are compared with a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliodex.llm.common import read_documents, store
+from foliodex.llm.common import only, read_documents, store
 
 EDITS = 2
 # Shorter lines only count as repeated when they are equal, since few edits can change all they say.
 MIN_CHARS = 30
+# Lines whose counts of these letters differ too much are not compared.
+LETTERS = "eainrtos"
 # Documents without an id come after all others.
 _LAST = 2**63 - 1
 
@@ -101,24 +104,45 @@ def probes(edits: int) -> Column:
     return F.array(*keys)
 
 
+def letter_counts() -> Column:
+    """How often ``line`` holds each of eight frequent letters, as the bytes of one number."""
+    n = [F.length("line") - F.length(F.replace("line", F.lit(c))) for c in LETTERS]
+    return reduce(Column.bitwiseOR, (F.shiftleft((k % 256).cast("long"), 8 * i) for i, k in enumerate(n)))
+
+
+def _letters_apart(x: str, y: str) -> Column:
+    """By how many letters two counts differ in all; an edit changes at most two of them by one."""
+    parts = []
+    for i in range(len(LETTERS)):
+        own = [F.shiftrightunsigned(F.col(c), 8 * i).bitwiseAND(F.lit(255)) for c in (x, y)]
+        parts.append(F.least(F.pmod(own[0] - own[1], F.lit(256)), F.pmod(own[1] - own[0], F.lit(256))))
+    return reduce(Column.__add__, parts)
+
+
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``(a, b)``: ids of different lines at most ``edits`` apart, each pair once, from ``(line_id, line)``."""
+    """``(a, b, x, y)``: ids and texts of different lines at most ``edits`` apart, each pair once.
+
+    ``lines`` is a stored table of ``(line_id, line)``.
+    """
     long = lines.where(F.length("line") >= MIN_CHARS)
-    index = long.select(F.col("line_id").alias("a"), F.explode(segments(edits)).alias("key"))
-    asked = long.select(F.col("line_id").alias("b"), F.explode(probes(edits)).alias("key"))
-    met = index.join(asked, "key").where("a <> b")
+    index = long.select(F.col("line_id").alias("a"), letter_counts().alias("x"), F.explode(segments(edits)).alias("key"))
+    asked = long.select(F.col("line_id").alias("b"), letter_counts().alias("y"), F.explode(probes(edits)).alias("key"))
+    met = index.join(asked, "key").where((F.col("a") != F.col("b")) & (_letters_apart("x", "y") <= 2 * edits))
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = store(pairs, "line-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    texts = store(only(lines.select("line_id", "line"), wanted, "line_id"), "line-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)
-            yield batch.select(["a", "b"]).filter(pa.array([within(x, y, edits) for x, y in texts], pa.bool_()))
+            yield batch.filter(pa.array([within(x, y, edits) for x, y in texts], pa.bool_()))
 
     return (
-        pairs.join(lines.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a")
-        .join(lines.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
+        pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a")
+        .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
         .select("a", "b", "x", "y")
-        .mapInArrow(compare, "a long, b long")
+        .mapInArrow(compare, "a long, b long, x string, y string")
     )
 
 
@@ -136,11 +160,12 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     distinct = every.groupBy("line").agg(F.min("place").alias("first")).withColumn("line_id", F.monotonically_increasing_id())
     distinct = store(distinct, "lines")
 
-    both = similar_lines(distinct.select("line_id", "line"), edits)
-    for side in ("a", "b"):
-        own = F.struct("first", "line").alias(f"{side}_order")
-        both = both.join(distinct.select(F.col("line_id").alias(side), own), side)
-    later = both.select(F.when(F.col("a_order") < F.col("b_order"), F.col("b")).otherwise(F.col("a")).alias("line_id")).distinct()
+    both = similar_lines(distinct, edits)
+    first = distinct.select("line_id", "first")
+    both = both.join(first.select(F.col("line_id").alias("a"), F.col("first").alias("a_first")), "a")
+    both = both.join(first.select(F.col("line_id").alias("b"), F.col("first").alias("b_first")), "b")
+    a_stays = F.struct("a_first", "x") < F.struct("b_first", "y")
+    later = both.select(F.when(a_stays, F.col("b")).otherwise(F.col("a")).alias("line_id")).distinct()
 
     name = [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
     verdicts = distinct.join(later.withColumn("near", F.lit(True)), "line_id", "left").select(*name, "first", "near")

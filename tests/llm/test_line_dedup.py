@@ -40,7 +40,7 @@ def test_similar_lines_against_all_pairs(spark):
     found = line_dedup.similar_lines(spark.createDataFrame(lines, "line_id long, line string"), 2).collect()
     long = [(i, t) for i, t in lines if len(t) >= line_dedup.MIN_CHARS]
     expected = {(i, j) for i, x in long for j, y in long if i < j and distance(x, y) <= 2}
-    assert expected and sorted(tuple(r) for r in found) == sorted(expected)
+    assert expected and sorted((r.a, r.b) for r in found) == sorted(expected)
 
 
 def test_later_lines_go(spark):
