@@ -21,10 +21,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliodex.llm.common import map_texts, read_documents, runs, store
+from foliodex.llm.common import map_texts, only, read_documents, runs, store
 from foliodex.llm.components import components
 
 WORDS = 4
@@ -122,16 +122,16 @@ def describe(docs: DataFrame, common, percent: int) -> DataFrame:
 
 
 def verify(pairs: DataFrame, docs: DataFrame, common, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar enough."""
+    """The pairs ``(a, b)`` whose sets are similar enough; repeated rows of a document repeat its pairs."""
     pairs = store(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    texts = only(docs.select("doc_id", "text"), wanted, "doc_id")
 
     def prepare():
         shingles = Shingles()
         return lambda own: {"tokens": [shingles(t).tobytes() for t in own]}
 
-    sets = store(map_texts(texts, ["doc_id"], prepare, "tokens binary", as_bytes=True).dropDuplicates(["doc_id"]), "sets")
+    sets = store(map_texts(texts, ["doc_id"], prepare, "tokens binary", as_bytes=True), "sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,10 +163,21 @@ def alike(x: np.ndarray, y: np.ndarray, common: np.ndarray, percent: int) -> boo
     return 100 * shared >= percent * (len(x) + len(y) - shared)
 
 
-def _possible(percent: int):
-    """Whether sizes and places of a shared token leave room for enough shared tokens."""
-    shared = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    return (100 + percent) * shared >= percent * (F.col("x.n") + F.col("y.n"))
+def _sizes_fit(percent: int) -> Column:
+    return percent * F.greatest("x.n", "y.n") <= 100 * F.least("x.n", "y.n")
+
+
+def promising(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """The pairs that share so many first tokens that their sets can be similar enough.
+
+    What two sets share beyond the first tokens of one lies in the rest of that
+    set, whose size is known.
+    """
+    x = shared.select(F.col("set_id").alias("a"), F.col("n").alias("a_n"), "token")
+    y = shared.select(F.col("set_id").alias("b"), F.col("n").alias("b_n"), "token")
+    met = pairs.join(x, "a").join(y, ["b", "token"]).groupBy("a", "b", "a_n", "b_n").agg(F.count(F.lit(1)).alias("first"))
+    rest = F.ceil(percent * F.greatest("a_n", "b_n") / 100) - 1
+    return met.where((100 + percent) * (F.col("first") + rest) >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -180,23 +191,22 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     null component.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_tokens(docs))
-    described = store(describe(docs, common, percent), "described")
-    sets = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id"))
+    described = store(describe(docs, common, percent).withColumn("row", F.monotonically_increasing_id()), "described")
+    filled = described.where("n_shingles > 0")
+    sets = store(filled.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.min("row").alias("row")), "set-ids")
     firsts = (
-        described.join(sets, "digest")
-        .where("doc_id = set_id")
-        .select("set_id", F.col("n_shingles").alias("n"), F.posexplode("tokens").alias("at", "token"))
-        .distinct()
+        filled.join(sets.where("set_id is not null").select("set_id", "row"), "row")
+        .select("set_id", F.col("n_shingles").alias("n"), F.explode("tokens").alias("token"))
     )
-    several = described.where("n_shingles > 0").select(F.explode("tokens").alias("token")).groupBy("token").count().where("count > 1")
+    several = firsts.groupBy("token").count().where("count > 1")
     shared = store(firsts.join(several.select("token"), "token", "left_semi"), "shared")
 
     # A different pivot for each token: the smallest id after flipping the bits that a hash of the token names.
     flip = F.xxhash64("token")
     pivots = shared.groupBy("token").agg(F.min(F.col("set_id").bitwiseXOR(flip)).alias("least"))
     marked = shared.join(pivots, "token").withColumn("pivot", F.col("least").bitwiseXOR(flip))
-    centre = marked.where("set_id = pivot").select("token", "set_id", "n", "at")
-    near = _pairs(shared, centre, percent)
+    centre = marked.where("set_id = pivot").select("token", "set_id", "n")
+    near = promising(_pairs(shared, centre, percent), shared, percent)
     links = store(verify(near, docs, common, percent), "links")
 
     # What is left: documents that share a token but lie in different components so far.
@@ -204,7 +214,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     per_token = placed.groupBy("token", "component").count().groupBy("token")
     mixed = per_token.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("n_components"))
     open_rows = placed.join(mixed.where("n_components > 1").select("token", "main"), "token")
-    rest = _pairs(open_rows, open_rows.where("component <> main"), percent, apart=True)
+    rest = promising(_pairs(open_rows, open_rows.where("component <> main"), percent, apart=True), shared, percent)
     links = links.unionByName(verify(rest, docs, common, percent))
 
     joined = _with_component(sets, components(links)).select("digest", "component")
@@ -216,7 +226,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 def _pairs(rows: DataFrame, others: DataFrame, percent: int, apart: bool = False) -> DataFrame:
     """Distinct pairs ``(a, b)`` that share a token and can be similar enough; ``apart``: of different components."""
     met = rows.alias("x").join(others.alias("y"), F.col("x.token") == F.col("y.token"))
-    met = met.where((F.col("x.set_id") != F.col("y.set_id")) & _possible(percent))
+    met = met.where((F.col("x.set_id") != F.col("y.set_id")) & _sizes_fit(percent))
     if apart:
         met = met.where("x.component <> y.component")
     return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
