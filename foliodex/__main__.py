@@ -34,11 +34,9 @@ def jobs() -> dict:
     return found
 
 
-def _value(text: str):
-    try:
-        return int(text)
-    except ValueError:
-        return text
+def _value(text: str, parameter: inspect.Parameter | None):
+    """A parameter's value: a whole number where the job declares one, otherwise the text as typed."""
+    return int(text) if parameter and str(parameter.annotation).split(" ")[0] == "int" else text
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -63,10 +61,11 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'python -m foliodex list'")
+    declared = inspect.signature(available[args.job]).parameters
     params = {}
     for item in args.param:
         name, _, value = item.partition("=")
-        params[name] = _value(value)
+        params[name] = _value(value, declared.get(name))
     spark = build_session(args.master)
     result = available[args.job](spark, args.tables, **params)
     if args.save:

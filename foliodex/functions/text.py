@@ -18,6 +18,8 @@ code generation on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -104,3 +106,8 @@ def decoded_file_name(name: Column | str) -> Column:
 def unwritable_doc_id(doc_id: Column | str) -> Column:
     """True for names the stored text format cannot hold: any space, tab, CR or LF."""
     return _col(doc_id).rlike(r"[ \t\r\n]")
+
+
+def word_list(words: str | Iterable[str]) -> list[str]:
+    """A list of words, also from one string that holds them separated by white space."""
+    return words.split() if isinstance(words, str) else list(words)

@@ -71,11 +71,11 @@ BUILD_FILE_INDEX_SQL = with_ctes(FILE_POSTINGS_CTE, body="SELECT term, doc_id, t
 
 
 def persist_file_index(
-    spark: SparkSession, sf_dir: str, terms: tuple[str, ...] = ("the", "der"), out: str | None = None
+    spark: SparkSession, sf_dir: str, terms: str | tuple[str, ...] = ("the", "der"), out: str | None = None
 ) -> DataFrame:
     """Store the file index once, then answer a term lookup from the stored copy only."""
     path = store.save_postings(cx.file_postings(spark, sf_dir), _out(spark, out, "file_index"))
-    return store.load(spark, path).where(F.col("term").isin(list(terms)))
+    return store.load(spark, path).where(F.col("term").isin(tx.word_list(terms)))
 
 
 PERSIST_FILE_INDEX_SQL = with_ctes(FILE_POSTINGS_CTE, body="SELECT term, doc_id, tf FROM fp WHERE term IN ('the', 'der')")
@@ -258,9 +258,9 @@ INVERTED_INDEX_SQL = with_ctes(
 )
 
 
-def sort_posting_lists(spark: SparkSession, sf_dir: str, terms: tuple[str, ...] = ("the", "der")) -> DataFrame:
+def sort_posting_lists(spark: SparkSession, sf_dir: str, terms: str | tuple[str, ...] = ("the", "der")) -> DataFrame:
     """Each posting of the given terms with its 1-based place in its term's list (tf descending, doc_id)."""
-    postings = cx.line_postings(spark, sf_dir).where(F.col("term").isin(list(terms)))
+    postings = cx.line_postings(spark, sf_dir).where(F.col("term").isin(tx.word_list(terms)))
     return px.posting_positions(postings).select("term", "doc_id", "tf", "pos")
 
 

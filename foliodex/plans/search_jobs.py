@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliodex.functions import text as tx
 from foliodex.operators import search as sx
 from foliodex.plans import corpora as cx
 from foliodex.plans.corpora import FILE_POSTINGS_CTE, LINE_POSTINGS_CTE, STORED_INDEX_CTE, with_ctes
@@ -90,9 +91,9 @@ FROM fp GROUP BY doc_id HAVING sum(CASE WHEN term = 'der' THEN tf ELSE 0 END) <>
 )
 
 
-def union_hits(spark: SparkSession, sf_dir: str, words: tuple[str, ...] = ("the", "of")) -> DataFrame:
+def union_hits(spark: SparkSession, sf_dir: str, words: str | tuple[str, ...] = ("the", "of")) -> DataFrame:
     """The file index's postings of each word in turn, duplicates kept, as a search adds them up."""
-    return sx.union_hits(cx.file_postings(spark, sf_dir), words)
+    return sx.union_hits(cx.file_postings(spark, sf_dir), tx.word_list(words))
 
 
 UNION_HITS_SQL = with_ctes(

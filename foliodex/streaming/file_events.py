@@ -31,6 +31,13 @@ def initial_state(files: DataFrame) -> DataFrame:
     )
 
 
+def _started(spark: SparkSession, root: str) -> bool:
+    try:
+        return bool(versions.versions(spark, root))
+    except AnalysisException:  # nothing written yet
+        return False
+
+
 def run(
     spark: SparkSession,
     files: DataFrame,
@@ -46,11 +53,9 @@ def run(
     ``files`` is the listing (copies already dropped) that the feed applies to;
     it seeds both tables the first time the stream runs.
     """
-    try:
-        versions.versions(spark, state_root)
-    except AnalysisException:  # no version written yet
-        start = initial_state(files)
-        versions.write_version(start, state_root, versions.INITIAL)
+    if not _started(spark, state_root):
+        versions.write_version(initial_state(files), state_root, versions.INITIAL)
+    if not _started(spark, index_root):
         state0 = versions.read_version(spark, state_root, versions.INITIAL)
         postings = px.build(state0.where("present").select("doc_id", "text"), "letters")
         versions.write_version(postings, index_root, versions.INITIAL)

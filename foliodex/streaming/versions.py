@@ -2,52 +2,57 @@
 
 Without a table format that offers MERGE, a micro-batch upserts by writing a
 new version: the previous version minus the changed keys, plus the changed
-rows.  Version ``b`` lives in ``<root>/batch=<b>``; the version before any
-batch is ``batch=-1``.  A batch that is replayed after a restart rebuilds its
-own version from the one before it, so replays are idempotent, and readers
-always take the highest version.
+rows.  Every write goes to a folder of its own under ``<root>/data``, and one
+row in ``<root>/commits`` then names it as the batch's result.  A process that
+dies in between leaves a folder nobody reads.  A batch that is replayed after
+a restart adds a new row, and the latest one counts, so nothing has to be
+removed or overwritten.  The version before any batch is number -1.
 """
 
 from __future__ import annotations
 
-import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliodex.sources import store
-
 INITIAL = -1
-_VERSION = re.compile(r"/batch=(-?[0-9]+)/")
+_COMMITS = "batch_id bigint, folder string, written_at bigint"
 
 
-def version_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id}"
+def _folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder that holds each committed version."""
+    rows = spark.read.schema(_COMMITS).parquet(f"{root}/commits").collect()  # one row per write
+    return {r["batch_id"]: r["folder"] for r in sorted(rows, key=lambda r: r["written_at"])}
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root``, ascending.
-
-    Taken from the file listing rather than from rows, so an empty version
-    (its one schema-only file) still counts.
-    """
-    files = spark.read.parquet(root).inputFiles()
-    return sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))})
+    """Committed version numbers under ``root``, ascending."""
+    return sorted(_folders(spark, root))
 
 
 def read_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(version_path(root, batch_id))
+    return spark.read.parquet(f"{root}/data/{_folders(spark, root)[batch_id]}")
+
+
+def read_all(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all versions, for tables whose batches only add rows."""
+    return spark.read.parquet(*(f"{root}/data/{folder}" for folder in _folders(spark, root).values()))
 
 
 def latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """The newest version, or the newest one older than ``before``."""
-    vs = [v for v in versions(spark, root) if before is None or v < before]
-    if not vs:
+    found = [v for v in versions(spark, root) if before is None or v < before]
+    if not found:
         raise FileNotFoundError(f"no committed version under {root}")
-    return read_version(spark, root, vs[-1])
+    return read_version(spark, root, found[-1])
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    store.save(df, version_path(root, batch_id))
+    folder = f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{root}/data/{folder}")
+    commit = df.sparkSession.createDataFrame([(batch_id, folder, time.time_ns())], _COMMITS)
+    commit.coalesce(1).write.mode("append").parquet(f"{root}/commits")
 
 
 def upsert(previous: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
@@ -61,4 +66,3 @@ def replace_groups(previous: DataFrame, fresh: DataFrame, group_keys: DataFrame,
     """Drop every row of ``previous`` whose ``key`` is in ``group_keys``, then add ``fresh``."""
     kept = previous.join(group_keys.select(key).distinct(), key, "left_anti")
     return kept.unionByName(fresh.select(*previous.columns))
-

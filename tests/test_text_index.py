@@ -56,3 +56,10 @@ def test_unwritable_doc_ids_are_rejected(spark):
     )
     assert sorted(r["line"] for r in px.text_lines(p).collect()) == ["dog\ta.txt 1 "]
     assert sorted(r["doc_id"] for r in px.rejected_doc_ids(p).collect()) == ["line\nbreak", "my book.txt"]
+
+
+def test_a_line_end_after_a_count_is_malformed(spark):
+    rows = [("part", 0, "cat\tx 5\r"), ("part", 1, "cat\tx 5\n"), ("part", 2, "cat\tx 5 ")]
+    lines = spark.createDataFrame(rows, "part_file string, line_no bigint, value string")
+    assert sorted(r.line_no for r in tix.quarantine(lines).collect()) == [0, 1]
+    assert [r.tf for r in tix.import_postings(lines).collect()] == [5]
