@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -94,11 +95,13 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int
     return steps
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> Callable[[list[str]], Iterator[bytes]]:
     """A function from texts to their ids as little-endian 32-bit integers.
 
     The tokenizer drops white space and merges nothing across it, so each
-    distinct space-separated word is encoded once while it is remembered.
+    distinct space-separated word is encoded once while it is remembered.  A
+    worker keeps the function, and the words it knows, from task to task.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[str, bytes] = {"": b""}
