@@ -13,6 +13,9 @@ numbers the pieces of each length and looks their places up in the plan.
 
 from __future__ import annotations
 
+import os
+import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -29,7 +32,10 @@ from foliodex.llm.common import number_within, read_documents, runs, store, toke
 SEQUENCE = 4096
 END_ID = 1
 PIECE_BUCKETS = 64
-REMEMBERED = 300_000
+REMEMBERED = 400_000
+
+# A word of unaccented and Western European letters, with punctuation after it.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 class OpenRoom:
@@ -100,24 +106,45 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], Iterator[bytes]]:
     """A function from texts to their ids as little-endian 32-bit integers.
 
     The tokenizer drops white space and merges nothing across it, so each
-    distinct space-separated word is encoded once while it is remembered.  A
-    worker keeps the function, and the words it knows, from task to task.
+    distinct space-separated word is encoded once while it is remembered.  Words
+    that no text has used for a while are forgotten; frequent ones stay.  The
+    tokenizer also ignores case and parts a word from the punctuation after it,
+    so plain words are put together from these two.  A worker keeps the
+    function, and the words it knows, from task to task.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[str, bytes] = {"": b""}
+    older: dict[str, bytes] = {}
 
     def encode(texts: list[str]) -> Iterator[bytes]:
+        nonlocal known, older
+        if len(known) > REMEMBERED:
+            known, older = {"": b""}, known
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*words).difference(known)
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            known[""] = b""
-            new = set().union(*words).difference(known)
-        new = list(new)
+        composed, needed = [], set()
+        for word in set().union(*words).difference(known):
+            if word in older:
+                known[word] = older[word]
+            elif plain := PLAIN_WORD.fullmatch(word):
+                stem, end = plain[1].lower(), plain[2]
+                composed.append((word, stem, end))
+                needed.update((stem, end))
+            else:
+                needed.add(word)
+        new = []
+        for word in needed.difference(known):
+            if word in older:
+                known[word] = older[word]
+            else:
+                new.append(word)
         for start in range(0, len(new), 10_000):
             some = new[start : start + 10_000]
             for word, code in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                known[word] = np.array(code.ids, "<u4").tobytes()
+                ids = code.ids
+                known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        for word, stem, end in composed:
+            known[word] = known[stem] + known[end]
         for own in words:
             yield b"".join(map(known.__getitem__, own))
 
