@@ -119,31 +119,61 @@ def _letters_apart(x: str, y: str) -> Column:
     return reduce(Column.__add__, parts)
 
 
-def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``(a, b, x, y)``: ids and texts of different lines at most ``edits`` apart, each pair once.
+def _near(x: str, y: str, edits: int) -> Column:
+    """Whether two rows are of different lines whose letters do not rule out so few edits."""
+    return (F.col(f"{x}.line_id") != F.col(f"{y}.line_id")) & (_letters_apart(f"{x}.letters", f"{y}.letters") <= 2 * edits)
 
-    ``lines`` is a stored table of ``(line_id, line)``.
-    """
-    long = lines.where(F.length("line") >= MIN_CHARS)
-    index = long.select(F.col("line_id").alias("a"), letter_counts().alias("x"), F.explode(segments(edits)).alias("key"))
-    asked = long.select(F.col("line_id").alias("b"), letter_counts().alias("y"), F.explode(probes(edits)).alias("key"))
-    met = index.join(asked, "key").where((F.col("a") != F.col("b")) & (_letters_apart("x", "y") <= 2 * edits))
-    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = store(pairs, "line-pairs")
+
+def _later_of(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """``line_id`` of the later line of each pair ``(x, y)`` that is at most ``edits`` apart."""
+    ordered = F.col("x.line_id") < F.col("y.line_id")
+    ends = [F.when(ordered, F.col(f"{p}.{c}")).otherwise(F.col(f"{q}.{c}")) for p, q in ("xy", "yx") for c in ("line_id", "first")]
+    names = ("a", "a_first", "b", "b_first")
+    pairs = store(pairs.select(*(e.alias(n) for e, n in zip(ends, names, strict=True))).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = store(only(lines.select("line_id", "line"), wanted, "line_id"), "line-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)
-            yield batch.filter(pa.array([within(x, y, edits) for x, y in texts], pa.bool_()))
+            both = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)
+            yield batch.select(["later"]).filter(pa.array([within(x, y, edits) for x, y in both], pa.bool_()))
 
+    a_stays = F.struct("a_first", "x") < F.struct("b_first", "y")
     return (
         pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a")
         .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
-        .select("a", "b", "x", "y")
-        .mapInArrow(compare, "a long, b long, x string, y string")
+        .select(F.when(a_stays, F.col("b")).otherwise(F.col("a")).alias("later"), "x", "y")
+        .mapInArrow(compare, "later long")
+        .select(F.col("later").alias("line_id"))
+        .distinct()
+    )
+
+
+def near_copies(lines: DataFrame, edits: int = EDITS) -> DataFrame:
+    """``line_id`` of the lines that have an earlier line at most ``edits`` away.
+
+    ``lines`` is a stored table of ``(line_id, line, first, letters)``.  In a
+    large group of near copies the pairs would grow with the square of its
+    size.  So the lines that meet under a key are first compared with the
+    earliest one there.  After that only pairs are compared whose later line
+    has not been found to be a copy yet.
+    """
+    long = lines.where(F.length("line") >= MIN_CHARS)
+    row = F.struct("first", "line_id", "letters", F.length("line").alias("length"))
+    earliest = long.select(row.alias("row"), F.explode(segments(edits)).alias("key")).groupBy("key").agg(F.min("row").alias("x"))
+    asked = long.select(row.alias("y"), F.explode(probes(edits)).alias("key"))
+    met = store(asked.join(earliest, "key").where("x.line_id <> y.line_id"), "line-meetings")
+    copies = store(_later_of(met.where(_near("x", "y", edits)), lines, edits), "line-copies")
+
+    # A line stands in the index under a key when it is as long as the earliest one there.
+    known = copies.select(F.col("line_id").alias("copy"))
+    rest = met.join(known, F.col("y.line_id") == F.col("copy"), "left").select(
+        "key", "y", F.col("copy").isNull().alias("open"), (F.col("x.length") == F.col("y.length")).alias("indexed")
     )
+    index = rest.where("indexed").select("key", F.col("y").alias("x"), F.col("open").alias("x_open"))
+    undecided = (F.col("open") & F.expr("y.first >= x.first")) | (F.col("x_open") & F.expr("x.first >= y.first"))
+    others = rest.join(index, "key").where(undecided & _near("x", "y", edits))
+    return copies.union(_later_of(others, lines, edits)).distinct()
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
@@ -157,15 +187,9 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """
     place = F.coalesce("doc_id", F.lit(_LAST)).alias("place")
     every = docs.select(place, F.posexplode(F.split("text", "\n")).alias("number", "line")).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-    distinct = every.groupBy("line").agg(F.min("place").alias("first")).withColumn("line_id", F.monotonically_increasing_id())
-    distinct = store(distinct, "lines")
-
-    both = similar_lines(distinct, edits)
-    first = distinct.select("line_id", "first")
-    both = both.join(first.select(F.col("line_id").alias("a"), F.col("first").alias("a_first")), "a")
-    both = both.join(first.select(F.col("line_id").alias("b"), F.col("first").alias("b_first")), "b")
-    a_stays = F.struct("a_first", "x") < F.struct("b_first", "y")
-    later = both.select(F.when(a_stays, F.col("b")).otherwise(F.col("a")).alias("line_id")).distinct()
+    distinct = every.groupBy("line").agg(F.min("place").alias("first"))
+    distinct = store(distinct.select(F.monotonically_increasing_id().alias("line_id"), "line", "first", letter_counts().alias("letters")), "lines")
+    later = near_copies(distinct, edits)
 
     name = [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
     verdicts = distinct.join(later.withColumn("near", F.lit(True)), "line_id", "left").select(*name, "first", "near")

@@ -30,17 +30,18 @@ def changed(line: str, edits: int, rng: random.Random) -> str:
     return line
 
 
-def test_similar_lines_against_all_pairs(spark):
+def test_near_copies_against_all_pairs(spark):
     rng = random.Random(5)
     lines = []
     for _ in range(25):
         line = "".join(rng.choices("ab é", k=rng.choice([29, 31, 40, 90])))
-        lines += [changed(line, rng.randrange(4), rng) for _ in range(6)]
-    lines = list(enumerate(sorted(set(lines))))
-    found = line_dedup.similar_lines(spark.createDataFrame(lines, "line_id long, line string"), 2).collect()
-    long = [(i, t) for i, t in lines if len(t) >= line_dedup.MIN_CHARS]
-    expected = {(i, j) for i, x in long for j, y in long if i < j and distance(x, y) <= 2}
-    assert expected and sorted((r.a, r.b) for r in found) == sorted(expected)
+        lines += [changed(line, rng.randrange(4), rng) for _ in range(12)]
+    lines = [(i, line, rng.randrange(60)) for i, line in enumerate(sorted(set(lines)))]
+    table = spark.createDataFrame(lines, "line_id long, line string, first long")
+    found = line_dedup.near_copies(table.withColumn("letters", line_dedup.letter_counts()), 2).collect()
+    long = [(first, line, i) for i, line, first in lines if len(line) >= line_dedup.MIN_CHARS]
+    expected = {y[2] for x in long for y in long if x < y and distance(x[1], y[1]) <= 2}
+    assert len(expected) < len(long) and sorted(r.line_id for r in found) == sorted(expected)
 
 
 def test_later_lines_go(spark):
