@@ -121,9 +121,17 @@ FROM lp WHERE NOT regexp_matches(doc_id, '[ \\t\\r\\n]') GROUP BY term""",
 def export_text_index_chunked(
     spark: SparkSession, sf_dir: str, max_postings: int = 1000, out: str | None = None
 ) -> DataFrame:
-    """Write the stored text format with each posting list cut into chunks of ``max_postings``."""
+    """Write the stored text format with each posting list cut into chunks of ``max_postings``.
+
+    Unwritable doc_ids go to a side folder.
+    """
     folder = _out(spark, out, "text_index_chunked")
-    table = store.save(px.text_lines_chunked(cx.line_postings(spark, sf_dir), max_postings), f"{folder}-table")
+    postings = cx.line_postings(spark, sf_dir).persist()
+    try:
+        table = store.save(px.text_lines_chunked(postings, max_postings), f"{folder}-table")
+        store.save(px.rejected_doc_ids(postings), f"{folder}-rejected")
+    finally:
+        postings.unpersist()
     lines = store.load(spark, table)
     store.save_text(lines, folder)
     return lines
