@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliodex.session import scratch_root
+
 
 def distinct_terms_estimate(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``(n_terms_est)``: estimated number of distinct terms (relative std. dev. ``rsd``)."""
@@ -77,7 +79,9 @@ def frequent_terms(tokens: DataFrame, phi: float = 0.001, eps: float = 0.0001) -
         "term", (F.col("w") if "w" in tokens.columns else F.lit(1)).cast("bigint").alias("w")
     )
     partial = weighted.mapInPandas(_summarize(k), "term string, count bigint")
-    merged = partial.groupBy("term").agg(F.sum("count").alias("count"))
+    # the small merged summary is read three times below, so it is kept and the tokens are read once
+    scratch_root(tokens.sparkSession)
+    merged = partial.groupBy("term").agg(F.sum("count").alias("count")).checkpoint()
     n_total = merged.where(F.col("term").isNull()).select("count").scalar()
     counters = merged.where(F.col("term").isNotNull())
     # the (k+1)-th largest merged counter: the amount the final cut subtracts
