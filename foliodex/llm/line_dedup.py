@@ -13,17 +13,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliodex.llm.common import only, read_documents, store
+from foliodex.llm.common import map_texts, only, read_documents, store
 
 EDITS = 2
 # Shorter lines only count as repeated when they are equal, since few edits can change all they say.
 MIN_CHARS = 30
-# Lines whose counts of these letters differ too much are not compared.
-LETTERS = "eainrtos"
+# Codes of the counts 0 to 7; each differs from the next, and the last from the first, in one bit.
+CYCLE = np.array([0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100, 0b1000], np.uint64)
 # Documents without an id come after all others.
 _LAST = 2**63 - 1
 
@@ -104,19 +105,38 @@ def probes(edits: int) -> Column:
     return F.array(*keys)
 
 
-def letter_counts() -> Column:
-    """How often ``line`` holds each of eight frequent letters, as the bytes of one number."""
-    n = [F.length("line") - F.length(F.replace("line", F.lit(c))) for c in LETTERS]
-    return reduce(Column.bitwiseOR, (F.shiftleft((k % 256).cast("long"), 8 * i) for i, k in enumerate(n)))
+def letter_marks(lines: list[bytes]) -> dict[str, np.ndarray]:
+    """Which characters each UTF-8 line holds how often, in two numbers.
+
+    Characters fall into 32 classes by their last byte.  Each class has four
+    bits for its count modulo eight, in a cyclic code in which neighbouring
+    counts differ in one bit.  So an edit, which changes at most two counts by
+    one, changes at most two bits.
+    """
+    data = np.frombuffer(b"".join(lines), np.uint8)
+    classes = np.repeat(np.arange(0, 32 * len(lines), 32, dtype=np.int32), [len(line) for line in lines]) + (data & 31)
+    ends = np.append((data[1:] & 0xC0) != 0x80, True)[: len(data)]
+    counts = np.bincount(classes[ends], minlength=32 * len(lines))
+    codes = CYCLE[counts % 8].reshape(-1, 2, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+    marks = np.bitwise_or.reduce(codes, axis=2).view(np.int64)
+    return {"marks1": marks[:, 0], "marks2": marks[:, 1]}
+
+
+def with_marks(lines: DataFrame) -> DataFrame:
+    """Add ``letters``, the two numbers of ``letter_marks``, to ``(line_id, line, first)``."""
+    marked = map_texts(
+        lines.withColumnRenamed("line", "text"),
+        ["line_id", "text", "first"],
+        lambda: letter_marks,
+        "marks1 long, marks2 long",
+        as_bytes=True,
+    )
+    return marked.select("line_id", F.col("text").alias("line"), "first", F.struct("marks1", "marks2").alias("letters"))
 
 
 def _letters_apart(x: str, y: str) -> Column:
-    """By how many letters two counts differ in all; an edit changes at most two of them by one."""
-    parts = []
-    for i in range(len(LETTERS)):
-        own = [F.shiftrightunsigned(F.col(c), 8 * i).bitwiseAND(F.lit(255)) for c in (x, y)]
-        parts.append(F.least(F.pmod(own[0] - own[1], F.lit(256)), F.pmod(own[1] - own[0], F.lit(256))))
-    return reduce(Column.__add__, parts)
+    """By how many bits the marks of two lines differ."""
+    return reduce(Column.__add__, (F.bit_count(F.col(f"{x}.{m}").bitwiseXOR(F.col(f"{y}.{m}"))) for m in ("marks1", "marks2")))
 
 
 def _near(x: str, y: str, edits: int) -> Column:
@@ -188,7 +208,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     place = F.coalesce("doc_id", F.lit(_LAST)).alias("place")
     every = docs.select(place, F.posexplode(F.split("text", "\n")).alias("number", "line")).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     distinct = every.groupBy("line").agg(F.min("place").alias("first"))
-    distinct = store(distinct.select(F.monotonically_increasing_id().alias("line_id"), "line", "first", letter_counts().alias("letters")), "lines")
+    distinct = store(with_marks(distinct.select(F.monotonically_increasing_id().alias("line_id"), "line", "first")), "lines")
     later = near_copies(distinct, edits)
 
     name = [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]

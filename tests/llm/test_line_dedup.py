@@ -30,6 +30,12 @@ def changed(line: str, edits: int, rng: random.Random) -> str:
     return line
 
 
+@given(st.text("abcdeéßяж語 "), st.text("abcdeéßяж語 "))
+def test_an_edit_changes_at_most_two_bits(x, y):
+    marks = line_dedup.letter_marks([x.encode(), b"between", y.encode()])
+    assert sum(bin(int(m[0] ^ m[2]) % 2**64).count("1") for m in marks.values()) <= 2 * distance(x, y)
+
+
 def test_near_copies_against_all_pairs(spark):
     rng = random.Random(5)
     lines = []
@@ -38,7 +44,7 @@ def test_near_copies_against_all_pairs(spark):
         lines += [changed(line, rng.randrange(4), rng) for _ in range(12)]
     lines = [(i, line, rng.randrange(60)) for i, line in enumerate(sorted(set(lines)))]
     table = spark.createDataFrame(lines, "line_id long, line string, first long")
-    found = line_dedup.near_copies(table.withColumn("letters", line_dedup.letter_counts()), 2).collect()
+    found = line_dedup.near_copies(line_dedup.with_marks(table), 2).collect()
     long = [(first, line, i) for i, line, first in lines if len(line) >= line_dedup.MIN_CHARS]
     expected = {y[2] for x in long for y in long if x < y and distance(x[1], y[1]) <= 2}
     assert len(expected) < len(long) and sorted(r.line_id for r in found) == sorted(expected)
