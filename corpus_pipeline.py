@@ -14,6 +14,8 @@ from foliodex.llm import jaccard_join, language, line_dedup, packing, repetition
 from foliodex.llm.common import DOCUMENTS, read_documents, store
 
 COLUMNS = DOCUMENTS.names
+# Documents are nearly the same when so many percent of their runs of five words are.
+NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +41,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that are nearly the same, keep the one with the smallest id."""
-    groups = jaccard_join.near_duplicates(docs)
+    groups = jaccard_join.near_duplicates(docs, NEAR_WORDS, NEAR_PERCENT)
     firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.select(*COLUMNS).join(firsts, "doc_id", "left_semi")
 

@@ -77,7 +77,7 @@ def prefix(tokens: np.ndarray, common: np.ndarray, percent: int, order: int = 0)
     return (keys if order == 0 else np.sort(keys))[:size]
 
 
-def common_tokens(docs: DataFrame) -> np.ndarray:
+def common_tokens(docs: DataFrame, words: int) -> np.ndarray:
     """Sorted tokens that a share of about ``COMMON_SHARE`` of the documents hold.
 
     A token with that share of all documents has it in some run of documents
@@ -86,7 +86,7 @@ def common_tokens(docs: DataFrame) -> np.ndarray:
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles()
+        shingles = Shingles(words)
         for batch in batches:
             texts = [t or b"" for t in batch.column("text").cast(pa.large_binary()).to_pylist()]
             for _, own in runs(batch, texts):
@@ -102,11 +102,11 @@ def common_tokens(docs: DataFrame) -> np.ndarray:
     return np.sort(rows["token"].to_numpy().view(np.uint64))
 
 
-def describe(docs: DataFrame, common, percent: int) -> DataFrame:
+def describe(docs: DataFrame, common, words: int, percent: int) -> DataFrame:
     """``(doc_id, n_shingles, digest, tokens)``: set size, a digest of the set, and its first tokens."""
 
     def prepare():
-        shingles = Shingles()
+        shingles = Shingles(words)
 
         def all_texts(texts: list[bytes]) -> dict[str, list]:
             sets = [shingles(t) for t in texts]
@@ -121,14 +121,14 @@ def describe(docs: DataFrame, common, percent: int) -> DataFrame:
     return map_texts(docs, ["doc_id"], prepare, "n_shingles long, digest binary, tokens array<long>", as_bytes=True)
 
 
-def verify(pairs: DataFrame, docs: DataFrame, common, percent: int) -> DataFrame:
+def verify(pairs: DataFrame, docs: DataFrame, common, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar enough; repeated rows of a document repeat its pairs."""
     pairs = store(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = only(docs.select("doc_id", "text"), wanted, "doc_id")
 
     def prepare():
-        shingles = Shingles()
+        shingles = Shingles(words)
         return lambda own: {"tokens": [shingles(t).tobytes() for t in own]}
 
     sets = store(map_texts(texts, ["doc_id"], prepare, "tokens binary", as_bytes=True), "sets")
@@ -180,18 +180,18 @@ def promising(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     return met.where((100 + percent) * (F.col("first") + rest) >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` of every document.
 
-    Two documents are linked when their sets of 4-word shingles have a Jaccard
-    similarity of at least ``percent``; the component is the smallest
-    ``doc_id`` reachable over links.  A text without words, null texts
+    Two documents are linked when their sets of shingles, of so many ``words``
+    each, have a Jaccard similarity of at least ``percent``; the component is
+    the smallest ``doc_id`` reachable over links.  A text without words, null texts
     included, is linked with nothing.  Rows with the same ``doc_id`` must be
     copies.  A row without one joins the component of an equal set, or has a
     null component.
     """
-    common = docs.sparkSession.sparkContext.broadcast(common_tokens(docs))
-    described = store(describe(docs, common, percent).withColumn("row", F.monotonically_increasing_id()), "described")
+    common = docs.sparkSession.sparkContext.broadcast(common_tokens(docs, words))
+    described = store(describe(docs, common, words, percent).withColumn("row", F.monotonically_increasing_id()), "described")
     filled = described.where("n_shingles > 0")
     sets = store(filled.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.min("row").alias("row")), "set-ids")
     firsts = (
@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     marked = shared.join(pivots, "token").withColumn("pivot", F.col("least").bitwiseXOR(flip))
     centre = marked.where("set_id = pivot").select("token", "set_id", "n")
     near = promising(_pairs(shared, centre, percent), shared, percent)
-    links = store(verify(near, docs, common, percent), "links")
+    links = store(verify(near, docs, common, words, percent), "links")
 
     # What is left: documents that share a token but lie in different components so far.
     placed = store(_with_component(shared, components(links)), "placed")
@@ -215,7 +215,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     mixed = per_token.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("n_components"))
     open_rows = placed.join(mixed.where("n_components > 1").select("token", "main"), "token")
     rest = promising(_pairs(open_rows, open_rows.where("component <> main"), percent, apart=True), shared, percent)
-    links = links.unionByName(verify(rest, docs, common, percent))
+    links = links.unionByName(verify(rest, docs, common, words, percent))
 
     joined = _with_component(sets, components(links)).select("digest", "component")
     return described.join(joined, "digest", "left").select(

@@ -21,3 +21,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {*range(30), 51}
     assert len({r.sequence_id for r in packed}) == -(-sum(r.length for r in packed) // 4096)
+
+
+def test_a_copy_with_a_fifth_more_words_goes(spark):
+    words = [f"w{i}" for i in range(1_200)]
+    texts = {1: words[:1_000], 2: words, 3: words[:1_000] + [f"x{i}" for i in range(260)]}
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "made up", 0) for i, t in texts.items()], DOCUMENTS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
