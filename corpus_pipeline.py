@@ -40,10 +40,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that are nearly the same, keep the one with the smallest id."""
-    groups = jaccard_join.near_duplicates(docs, NEAR_WORDS, NEAR_PERCENT)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(firsts, "doc_id", "left_semi")
+    """Of documents that are nearly the same, keep the one with the smallest id; those without an id come last.
+
+    Rows are told apart by a number of their own, so ids may be missing or repeated.
+    """
+    rows = store(docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered")
+    numbered = rows.select(F.col("row").alias("doc_id"), "text")
+    groups = jaccard_join.near_duplicates(numbered, NEAR_WORDS, NEAR_PERCENT).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))["row"]
+    firsts = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("row"))
+    return rows.join(firsts, "row", "left_semi").select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

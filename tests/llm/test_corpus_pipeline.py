@@ -29,3 +29,11 @@ def test_a_copy_with_a_fifth_more_words_goes(spark):
     docs = spark.createDataFrame([(i, " ".join(t), "en", "made up", 0) for i, t in texts.items()], DOCUMENTS)
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert {r.doc_id for r in kept.collect()} == {1, 3}
+
+
+def test_missing_and_repeated_ids(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
+    rows = [(None, one), (None, two), (None, two), (5, three), (5, three), (None, three), (4, three)]
+    docs = spark.createDataFrame([(i, t, "en", "made up", 0) for i, t in rows], DOCUMENTS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(one, None), (two, None), (three, 4)]
