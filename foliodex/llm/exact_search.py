@@ -51,7 +51,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     Both tables hold ``vec_id`` and ``vector``, an array of whole numbers
     without nulls; a shorter vector counts as filled up with zeros.  Rows with a
-    query's own ``vec_id`` are no candidates for it.
+    query's own ``vec_id`` are no candidates for it.  Rows with the same
+    ``vec_id`` must be copies; they count once, as a query and as a candidate.
     """
     n_queries, n_candidates = queries.count(), candidates.count()
     query_blocks, candidate_blocks = ceil(n_queries / QUERY_BLOCK) or 1, ceil(n_candidates / CANDIDATE_BLOCK) or 1
@@ -59,7 +60,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(own_blocks)).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-        return df.select("vec_id", "vector", block.alias(own), every.alias(other))
+        return df.select("vec_id", "vector").distinct().select("vec_id", "vector", block.alias(own), every.alias(other))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         ids = right["vec_id"].to_numpy()

@@ -38,6 +38,13 @@ def test_whole_numbers_refuse_nulls_and_infinities(spark):
     assert [r.v for r in found] == [[128, -1], None, None, None, None, []]
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [i % 5, 7 - i]) for i in range(9)]
+    table = spark.createDataFrame(rows + rows[:1] + rows[2:5] * 2, SCHEMA)
+    found = exact_search.top_k(table.where(F.col("vec_id") % 4 == 0), table, 5).collect()
+    assert sorted(map(tuple, found)) == sorted(brute(rows, 4, 5))
+
+
 def test_no_vectors(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert exact_search.top_k(nothing, nothing, 5).collect() == []
