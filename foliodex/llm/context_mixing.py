@@ -2,18 +2,20 @@
 
 A text is a sequence of tokens: each word with a space after it, and one end.
 Every byte is coded as the branches on its way down a Huffman tree.  For each
-branch, one predictor per context (the last few bytes of the token, or all of it
-so far, hashed) gives the odds it has seen in training.  The odds are combined in the
-logistic domain with weights that depend on which contexts are known, and the
-result is refined by a table of corrections.  Weights and corrections start
-alike for every text and learn from it as it goes on, so a branch's probability
-depends only on what stands before it.
+branch, one predictor per context (the last few bytes of the token, all of it so
+far, or that and the token before it, hashed) gives the odds it has seen in
+training.  The odds are combined in the logistic domain with weights that depend
+on which contexts are known, and the result is refined by a table of
+corrections.  Weights and corrections start with what training texts have taught
+and learn from each text as it goes on, so a branch's probability depends only
+on what stands before it.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,11 +25,15 @@ END = b"\n"
 _BASE = 0x2C9277B5
 _INVERSE = pow(_BASE, -1, 1 << 32)
 
-# Starting weights, by the longest context that is known.
-WEIGHTS = np.array([[1.0, 0.0, 0.0], [0.6, 0.4, 0.0], [0.2, 0.45, 0.4]], np.float32)
-# Learning happens after so many bytes, then after twice as many more, and so on.
-FIRST_STEP = 512
-RATE = 0.5
+# The contexts are the lengths above, the whole token so far, and that with the token before it.
+GATES = len(CONTEXTS) + 2
+# Weights to begin learning from, by the longest context that is known.
+WEIGHTS = np.array([[1, 0, 0, 0], [0.6, 0.4, 0, 0], [0.2, 0.45, 0.4, 0], [0.1, 0.2, 0.4, 0.4]], np.float32)
+# A text teaches the model after every so many bytes.
+STEP = 256
+RATE = 0.3
+# How much a text must show to move what it started with by half.
+TRUST = 20.0
 CORRECTIONS = 12
 
 
@@ -70,7 +76,10 @@ class Tree:
 
 
 def contexts(data: np.ndarray) -> list[np.ndarray]:
-    """For every byte a hash of what stands before it in its token: the last few bytes, then all of them."""
+    """For every byte a hash of what stands before it in its token: the last few bytes, all of them, and these with the token before.
+
+    The first token follows an end.
+    """
     starts = np.ones(len(data), bool)
     starts[1:] = (data[:-1] == 32) | (data[:-1] == 10)
     place = np.arange(len(data), dtype=np.int32)
@@ -93,7 +102,13 @@ def contexts(data: np.ndarray) -> list[np.ndarray]:
     np.multiply.accumulate(inverse, out=inverse)
     sums = np.zeros(len(data) + 1, np.uint32)
     np.cumsum((data.astype(np.uint32) + np.uint32(1)) * powers[:-1], dtype=np.uint32, out=sums[1:])
-    hashes.append((sums[:-1] - sums[first]) * inverse[first] * np.uint32(0x9E3779B1))
+    inside_token = (sums[:-1] - sums[first]) * inverse[first]
+    hashes.append(inside_token * np.uint32(0x9E3779B1))
+    begins = np.flatnonzero(starts)
+    before = np.full(len(begins), (END[0] + 1) * _BASE % (1 << 32), np.uint32)
+    before[1:] = (sums[begins[1:]] - sums[begins[:-1]]) * inverse[begins[:-1]] * powers[1:2]
+    before = (before ^ (before >> np.uint32(15))) * np.uint32(0x2545F491)
+    hashes.append((inside_token ^ np.repeat(before, np.diff(begins, append=len(data)))) * np.uint32(0x9E3779B1))
     return hashes
 
 
@@ -113,17 +128,48 @@ def count(tree: Tree, words: list[bytes], times: np.ndarray, context: int) -> np
     return np.bincount(own, weights, 2 * SLOTS)
 
 
+def count_running(tree: Tree, text: bytes) -> np.ndarray:
+    """How often each counter of the context that reaches into the token before saw the branches 0 and 1 in running text."""
+    data = np.frombuffer(text, np.uint8)
+    lengths, nodes, branches = tree.walk(data)
+    return np.bincount(slots(contexts(data)[-1], lengths, nodes).astype(np.int64) * 2 + branches, minlength=2 * SLOTS)
+
+
 def odds(counts: np.ndarray) -> np.ndarray:
     """Log odds of branch 1 for pairs of counts in a row; 0 where nothing was seen."""
     pairs = counts.reshape(-1, 2) + 0.3
     return np.log(pairs[:, 1] / pairs[:, 0]).astype(np.float16)
 
 
+class Start(NamedTuple):
+    """Weights and corrections that texts start with, and how much each has been learned from."""
+
+    weights: np.ndarray
+    weights_seen: np.ndarray
+    fixes: np.ndarray
+    fixes_seen: np.ndarray
+
+
+PLAIN = Start(WEIGHTS, np.zeros_like(WEIGHTS), np.zeros(CORRECTIONS, np.float32), np.zeros(CORRECTIONS, np.float32))
+
+
+def merged(parts: list[Start]) -> Start:
+    """The mean of what was learned apart, by how much each part has seen."""
+    if not parts:
+        return PLAIN
+    values = []
+    for value, seen in ((0, 1), (2, 3)):
+        total = sum(p[seen] for p in parts)
+        mean = sum(p[value] * p[seen] for p in parts) / np.maximum(total, 1e-9)
+        values += [np.where(total > 0, mean, PLAIN[value]).astype(np.float32), total]
+    return Start(*values)
+
+
 class Model:
-    """Scores texts with a tree and a table of log odds for each context length."""
+    """Scores texts with a tree, a table of log odds for each context and what texts start with."""
 
-    def __init__(self, tree: Tree, tables: list[np.ndarray]):
-        self.tree, self.tables = tree, tables
+    def __init__(self, tree: Tree, tables: list[np.ndarray], start: Start = PLAIN):
+        self.tree, self.tables, self.start = tree, tables, start
 
     def bits(self, texts: list[bytes]) -> np.ndarray:
         """The bits that each text takes, given as the result of ``token_bytes``."""
@@ -131,28 +177,52 @@ class Model:
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         owner = np.repeat(np.arange(len(texts)), sizes)
         place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        step = np.frexp((place // FIRST_STEP + 1).astype(np.float32))[1]
-        hashes = contexts(data)
-        weights = np.tile(WEIGHTS, (len(texts), 1))
-        fixes = np.zeros(len(texts) * CORRECTIONS, np.float32)
-        total = np.zeros(len(texts))
-        last = int(step.max(initial=0))
-        for now in range(1, last + 1):
-            some = np.flatnonzero(step == now)
-            lengths, nodes, up = self.tree.walk(data[some])
-            whose = np.repeat(owner[some], lengths)
-            own = [t[slots(h[some], lengths, nodes)].astype(np.float32) for t, h in zip(self.tables, hashes, strict=True)]
-            gate = whose * 3 + np.where(own[2] != 0, 2, own[1] != 0)
-            mixed = sum(weights[:, k][gate] * x for k, x in enumerate(own))
-            cell = whose * CORRECTIONS + np.clip(mixed + CORRECTIONS / 2, 0, CORRECTIONS - 1).astype(np.int64)
-            refined = np.clip(mixed + fixes[cell], -14, 14)
-            total += np.bincount(whose, np.log2(1 + np.exp(np.where(up, -refined, refined))), len(texts))
-            if now == last:
-                break
-            chance = 1 / (1 + np.exp(-refined))
-            error = up - chance
-            seen = np.bincount(gate, minlength=len(weights)) + 200.0
-            for k, x in enumerate(own):
-                weights[:, k] += RATE * np.bincount(gate, error * x, len(weights)) / seen
-            fixes += np.bincount(cell, error, len(fixes)) / (np.bincount(cell, chance * (1 - chance), len(fixes)) + 20)
-        return total
+        n = len(texts)
+        trust = np.full((n * GATES, GATES), TRUST, np.float32), np.full(n * CORRECTIONS, TRUST, np.float32)
+        own = Start(np.tile(self.start.weights, (n, 1)), trust[0], np.tile(self.start.fixes, n), trust[1])
+        return self._follow(data, owner, place // STEP, own)
+
+    def learn(self, texts: list[bytes], start: Start) -> Start:
+        """What texts should start with, after going on from ``start`` through these as if they were one."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        own = Start(start.weights.copy(), start.weights_seen + TRUST, start.fixes.copy(), start.fixes_seen + TRUST)
+        self._follow(data, np.zeros(len(data), np.int64), np.arange(len(data)) // (8 * STEP), own)
+        return Start(own.weights, own.weights_seen - TRUST, own.fixes, own.fixes_seen - TRUST)
+
+    def _follow(self, data: np.ndarray, owner: np.ndarray, step: np.ndarray, own: Start) -> np.ndarray:
+        """The bits of each owner's bytes; ``own`` learns from them after every step."""
+        order = np.argsort(step, kind="stable")
+        lengths, nodes, up = self.tree.walk(data[order])
+        whose = np.repeat(owner[order], lengths)
+        odds = np.empty((len(nodes), GATES), np.float32)
+        gate = whose * GATES
+        for k, (table, context) in enumerate(zip(self.tables, contexts(data), strict=True)):
+            odds[:, k] = table[slots(context[order], lengths, nodes)]
+            if k:
+                np.copyto(gate, whose * GATES + k, where=odds[:, k] != 0)
+        refined = np.empty(len(nodes), np.float32)
+        ends = np.cumsum(lengths)[np.cumsum(np.bincount(step)) - 1] if len(data) else []
+        begin, cells = 0, whose * CORRECTIONS
+        for end in ends:
+            some = slice(begin, end)
+            begin = end
+            x, at = odds[some], gate[some]
+            mixed = np.einsum("ij,ij->i", own.weights[at], x)
+            cell = cells[some] + np.clip(mixed + CORRECTIONS / 2, 0, CORRECTIONS - 1).astype(np.int64)
+            refined[some] = now = np.clip(mixed + own.fixes[cell], -14, 14)
+            chance = 1 / (1 + np.exp(-now))
+            error = up[some] - chance
+            # Newton's method for each number by itself, with all the curvature seen so far.
+            # Sure but wrong predictions have next to none, so their error bounds the change.
+            spread = np.maximum(chance * (1 - chance), error * error)
+            first, last = int(at.min()) // GATES * GATES, int(at.max()) + 1
+            at = (((at - first) * GATES)[:, None] + np.arange(GATES)).ravel()
+            change = x * error[:, None]
+            x *= x
+            x *= spread[:, None]
+            seen = own.weights_seen[first:last]
+            seen += np.bincount(at, x.ravel(), seen.size).reshape(seen.shape)
+            own.weights[first:last] += RATE * np.bincount(at, change.ravel(), seen.size).reshape(seen.shape) / seen
+            own.fixes_seen[:] += np.bincount(cell, spread, len(own.fixes))
+            own.fixes[:] += RATE * np.bincount(cell, error, len(own.fixes)) / own.fixes_seen
+        return np.bincount(whose, np.log2(1 + np.exp(np.where(up, -refined, refined))), len(own.fixes) // CORRECTIONS)

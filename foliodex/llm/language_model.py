@@ -1,15 +1,16 @@
-"""Language-model scores of whole texts, learned from the word counts of the corpus.
+"""Language-model scores of whole texts, learned from the corpus.
 
 The words of the training documents are counted once.  These counts give the
-word frequencies of the plain score, and, spelled out byte by byte, the counters
-of the context-mixing model.  Nothing but its fixed-size tables and a bounded
+word frequencies of the plain score, and, spelled out byte by byte, most counters
+of the context-mixing model.  Those for which word follows which are counted over
+the running texts.  Nothing but its fixed-size tables and a bounded
 list of common words is sent to the tasks; other words are looked up by a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,15 @@ COMMON_BYTES = 64
 # Distinct words that a task counts before it hands them on, and words behind one partial table.
 HELD_WORDS = 400_000
 TABLE_WORDS = 1_000_000
+# Tokens of running text behind one partial table, and texts that teach the model what to start with.
+TABLE_TOKENS = 5_000_000
+TEACHERS = 1_000
 BLOCK = 1 << 18
-# Texts scored together, in bytes.
+# Tasks that add up the partial tables.
+ADDERS = 32
+# Texts scored together and counted together, in bytes.
 SCORED_BYTES = 250_000
+COUNTED_BYTES = 1_000_000
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -77,37 +84,112 @@ def byte_counts(words: DataFrame) -> np.ndarray:
     return counts
 
 
-def train(words: DataFrame, n_words: int) -> cm.Model:
-    """The model of all counted words; partial tables are added up block by block."""
-    tree = cm.Tree(byte_counts(words))
-    n_tables = len(cm.CONTEXTS) + 1
+def token_runs(texts: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
+    """Texts in runs of about ``size`` bytes; a longer text is not cut."""
+    run: list[bytes] = []
+    held = 0
+    for text in texts:
+        run.append(text)
+        held += len(text)
+        if held > size:
+            yield run
+            run, held = [], 0
+    if run:
+        yield run
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    """The texts as the model reads them."""
+    for batch in batches:
+        for text in batch.column("text").cast(pa.large_binary()):
+            yield cm.token_bytes((text.as_py() or b"").lower().split())
+
+
+def partial_tables(tree: cm.Tree, docs: DataFrame, words: DataFrame, n_tokens: int, n_words: int) -> DataFrame:
+    """``(context, block, counts)``: what each context has seen, in parts to be added up.
+
+    Contexts inside a word are counted from the words, the one that reaches
+    into the word before from the running texts.
+    """
+    schema = "context int, block int, counts binary"
+
+    def blocks(context: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for block in range(0, len(table), BLOCK):
+            columns = [[context], [block], [table[block : block + BLOCK].tobytes()]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary()), strict=True)],
+                names=["context", "block", "counts"],
+            )
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [(own[i : i + 20_000], n[i : i + 20_000]) for own, n in _batches(batches) for i in range(0, len(own), 20_000)]
-        for context in range(n_tables) if held else ():
+        for context in range(cm.GATES - 1) if held else ():
             table = np.zeros(2 * cm.SLOTS, np.float32)
             for own, n in held:
                 table += cm.count(tree, own, n, context)
-            for block in range(0, len(table), BLOCK):
-                columns = [[context], [block], [table[block : block + BLOCK].tobytes()]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary()), strict=True)],
-                    names=["context", "block", "counts"],
-                )
-
-    def add(parts: pa.Table) -> pa.Table:
-        total = np.zeros(BLOCK)
-        for part in parts["counts"]:
-            total += np.frombuffer(part.as_py(), np.float32)
-        return pa.table({"context": parts["context"][:1], "block": parts["block"][:1], "odds": [cm.odds(total).tobytes()]})
-
-    spread = words.coalesce(max(1, round(n_words / TABLE_WORDS)))
-    blocks = spread.mapInArrow(spell, "context int, block int, counts binary").groupBy("context", "block")
-    tables = [np.zeros(cm.SLOTS, np.float16) for _ in range(n_tables)]
-    for row in blocks.applyInArrow(add, "context int, block int, odds binary").collect():  # as many rows as blocks
-        at = row["block"] // 2
-        tables[row["context"]][at : at + BLOCK // 2] = np.frombuffer(row["odds"], np.float16)
-    return cm.Model(tree, tables)
+            yield from blocks(context, table)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(2 * cm.SLOTS, np.float32)
+        for run in token_runs(_texts(batches), COUNTED_BYTES):
+            table += cm.count_running(tree, b"".join(run))
+        if table.any():
+            yield from blocks(cm.GATES - 1, table)
+
+    spelled = words.coalesce(max(1, round(n_words / TABLE_WORDS))).mapInArrow(spell, schema)
+    return spelled.union(docs.select("text").coalesce(max(1, round(n_tokens / TABLE_TOKENS))).mapInArrow(read, schema))
+
+
+def train(docs: DataFrame, words: DataFrame, n_tokens: int, n_words: int) -> cm.Model:
+    """The model of the texts ``docs``, whose counted words are ``words``.
+
+    About ``TEACHERS`` of the texts also teach it what to start with.  For that
+    their own counts are taken off, so that they are as new to it as the texts
+    to be scored.
+    """
+    tree = cm.Tree(byte_counts(words))
+    n_docs = words.where(F.col("word") == F.lit(cm.END)).agg(F.sum("n")).first()[0] or 0
+    chosen = F.pmod(F.xxhash64("text"), F.lit(max(2, n_docs // TEACHERS))) == 0
+    teachers = store(docs.where(chosen).select("text"), "teachers")
+    own_words = store(count_words(teachers), "teachers-words")
+    parts = partial_tables(tree, docs, words, n_tokens, n_words).withColumn("own", F.lit(False))
+    own_parts = partial_tables(tree, teachers, own_words, 0, 0).withColumn("own", F.lit(True))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for context, block, counts, own in zip(*batch.columns, strict=True):
+                both = sums.setdefault((context.as_py(), block.as_py()), np.zeros((2, BLOCK)))
+                both[int(own.as_py())] += np.frombuffer(counts.as_py(), np.float32)
+        for (context, block), (total, own) in sums.items():
+            odds = [cm.odds(t).tobytes() for t in (total, np.maximum(total - own, 0))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([context], pa.int32()), pa.array([block], pa.int32()), *(pa.array([o], pa.binary()) for o in odds)],
+                names=["context", "block", "odds", "others"],
+            )
+
+    dealt = parts.union(own_parts).repartition(ADDERS, "context", "block")
+    added = dealt.mapInArrow(add, "context int, block int, odds binary, others binary")
+    tables, others = ([np.zeros(cm.SLOTS, np.float16) for _ in range(cm.GATES)] for _ in range(2))
+    for row in added.collect():  # as many rows as blocks
+        at = slice(row["block"] // 2, (row["block"] + BLOCK) // 2)
+        tables[row["context"]][at] = np.frombuffer(row["odds"], np.float16)
+        others[row["context"]][at] = np.frombuffer(row["others"], np.float16)
+    return cm.Model(tree, tables, learn_start(teachers, cm.Model(tree, others)))
+
+
+def learn_start(teachers: DataFrame, model: cm.Model) -> cm.Start:
+    """What texts should start with, learned in each task apart and merged."""
+    shared = teachers.sparkSession.sparkContext.broadcast(model)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = cm.PLAIN
+        for run in token_runs(_texts(batches), SCORED_BYTES):
+            start = shared.value.learn(run, start)
+        yield pa.RecordBatch.from_arrays([pa.array([v.astype(np.float32).tobytes()], pa.binary()) for v in start], names=start._fields)
+
+    rows = teachers.mapInArrow(work, ", ".join(f"{f} binary" for f in cm.Start._fields)).collect()  # one row per task
+    return cm.merged([cm.Start(*(np.frombuffer(v, np.float32).reshape(p.shape) for v, p in zip(r, cm.PLAIN, strict=True))) for r in rows])
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -125,15 +207,14 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     often = (F.col("n") >= COMMON_SHARE * n_tokens) & (F.octet_length("word") <= COMMON_BYTES)
     common = {bytes(r["word"]): r["n"] for r in words.where(often).toLocalIterator()}
     costs = {w: float(np.log10(n + 1)) - below for w, n in common.items()}
-    shared = spark.sparkContext.broadcast((costs, train(words, n_words)))
+    shared = spark.sparkContext.broadcast((costs, train(training, words, n_tokens, n_words)))
 
     def prepare():
         costs, model = shared.value
 
         def all_texts(texts: list[bytes]) -> dict[str, list]:
-            out = {"n_tokens": [], "n_common": [], "common_score": [], "score": [], "rare": []}
-            run: list[bytes] = []
-            held = 0
+            out = {"n_tokens": [], "n_common": [], "common_score": [], "rare": []}
+            read = []
             for text in texts:
                 tokens = [*text.lower().split(), cm.END]
                 found = [costs[w] for w in tokens if w in costs]
@@ -141,15 +222,12 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                 out["n_common"].append(len(found))
                 out["common_score"].append(sum(found))
                 out["rare"].append([w for w in tokens if w not in costs])
-                run.append(cm.token_bytes(tokens[:-1]))
-                held += len(run[-1])
-                if held > SCORED_BYTES:
-                    out["score"].extend(model.bits(run))
-                    run, held = [], 0
-            if run:
-                out["score"].extend(model.bits(run))
-            out["score"] = [-b * float(np.log10(2)) for b in out["score"]]
-            return out
+                read.append(cm.token_bytes(tokens[:-1]))
+            # Texts of like length go together, so that few steps serve many of them.
+            order = np.argsort([len(t) for t in read])
+            bits = np.zeros(len(texts))
+            bits[order] = np.concatenate([model.bits(run) for run in token_runs((read[i] for i in order), SCORED_BYTES)])
+            return out | {"score": -bits * np.log10(2)}
 
         return all_texts
 
