@@ -202,7 +202,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     A line is dropped when an equal line stands in a document with a smaller
     ``doc_id`` or earlier in its own, or when a line at most ``edits`` away
     does first appear before it (in the same document: the one that sorts first
-    stays).  Lines without a word always stay.  A null text has no lines; rows
+    stays).  Lines of fewer than ``MIN_CHARS`` characters are dropped only for an
+    equal line, since few edits can change all they say.  Lines without a word always stay.  A null text has no lines; rows
     with the same ``doc_id`` must be copies.
     """
     place = F.coalesce("doc_id", F.lit(_LAST)).alias("place")
