@@ -28,7 +28,7 @@ from foliodex.plans.corpora import (
     with_ctes,
 )
 from foliodex.session import scratch_path
-from foliodex.sources import store, tables
+from foliodex.sources import store, tables, versions
 from foliodex.sources import text_index as tix
 
 
@@ -73,8 +73,10 @@ BUILD_FILE_INDEX_SQL = with_ctes(FILE_POSTINGS_CTE, body="SELECT term, doc_id, t
 def persist_file_index(
     spark: SparkSession, sf_dir: str, terms: str | tuple[str, ...] = ("the", "der"), out: str | None = None
 ) -> DataFrame:
-    """Store the file index once, then answer a term lookup from the stored copy only."""
-    path = store.save_postings(cx.file_postings(spark, sf_dir), _out(spark, out, "file_index"))
+    """Look terms up in the file index stored at ``out``; only the first run there builds it."""
+    path = _out(spark, out, "file_index")
+    if not versions.writes(spark, path):
+        store.save_postings(cx.file_postings(spark, sf_dir), path)
     return store.load(spark, path).where(F.col("term").isin(tx.word_list(terms)))
 
 

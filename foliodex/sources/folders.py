@@ -1,21 +1,37 @@
 """Reading a folder of text files, by line or whole.
 
 Spark's text reader lists the folder on the driver and reads the files on the
-executors.  Like every Spark file source it skips files whose name starts with
-``_`` or ``.``; empty files yield no rows.  Names in ``_metadata`` are
+executors.  Files and subfolders whose name starts with ``_`` or ``.`` are hidden
+and skipped at any depth; empty files yield no rows.  Names in ``_metadata`` are
 percent-encoded, so they are decoded back to the literal file name.
+
+The line reader drops a byte-order mark at the start of a file.  Where it matters,
+read the files whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliodex.functions import text as tx
 
 
-def _reader(spark: SparkSession):
-    return spark.read.option("recursiveFileLookup", "true")
+def _read(spark: SparkSession, folder: str, **options: bool) -> DataFrame:
+    raw = spark.read.option("recursiveFileLookup", "true").text(folder, **options)
+    return raw.where(~_hidden(folder))
+
+
+def _hidden(folder: str) -> Column:
+    """Whether a file, or a folder between it and ``folder``, has a hidden name.
+
+    Spark's listing skips most of them, but not ``_metadata`` or names with ``=``.
+    """
+    root = F.lit(urlparse(folder).path.rstrip("/"))
+    path = tx.decoded_file_name(F.col("_metadata.file_path"))
+    return F.substring(path, F.instr(path, root) + F.length(root), F.length(path)).rlike("/[_.]")
 
 
 def read_lines(spark: SparkSession, folder: str, id_by: str = "name") -> DataFrame:
@@ -24,13 +40,13 @@ def read_lines(spark: SparkSession, folder: str, id_by: str = "name") -> DataFra
     Lines end at LF, CRLF or a lone CR, which are not part of the text.  With
     ``id_by="path"`` the document is the file's full path instead of its name.
     """
-    raw = _reader(spark).text(folder)
+    raw = _read(spark, folder)
     return raw.select(_doc_id(id_by).alias("doc_id"), F.col("value").alias("text"))
 
 
 def read_whole_files(spark: SparkSession, folder: str, id_by: str = "name") -> DataFrame:
     """``(doc_id, text)``, one row per file under ``folder`` with its whole content."""
-    raw = _reader(spark).text(folder, wholetext=True)
+    raw = _read(spark, folder, wholetext=True)
     return raw.select(_doc_id(id_by).alias("doc_id"), F.col("value").alias("text"))
 
 

@@ -5,21 +5,21 @@ event_id): the state store remembers the newest event per path, deletions
 included, so a late event older than one already applied changes nothing and
 a repeated event changes nothing either.  Each micro-batch receives the paths
 whose deciding event changed; ``foreachBatch`` replaces those paths in the
-versioned folder-state table and rebuilds the postings of their documents
-(every path sharing a changed path's base name) in the versioned index.
+folder-state table and rebuilds the postings of their documents (every path
+sharing a changed path's base name) in the index.  Both tables are
+written as changes, so a batch writes what its events touched and not the whole
+folder again.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliodex.functions import text as tx
 from foliodex.operators import changes
 from foliodex.operators import postings as px
-from foliodex.sources import tables
-from foliodex.streaming import versions
+from foliodex.sources import tables, versions
 from foliodex.streaming.settings import started_with
 
 
@@ -31,13 +31,6 @@ def initial_state(files: DataFrame) -> DataFrame:
     )
 
 
-def _started(spark: SparkSession, root: str) -> bool:
-    try:
-        return bool(versions.versions(spark, root))
-    except AnalysisException:  # nothing written yet
-        return False
-
-
 def run(
     spark: SparkSession,
     files: DataFrame,
@@ -53,12 +46,9 @@ def run(
     ``files`` is the listing (copies already dropped) that the feed applies to;
     it seeds both tables the first time the stream runs.
     """
-    if not _started(spark, state_root):
-        versions.write_version(initial_state(files), state_root, versions.INITIAL)
-    if not _started(spark, index_root):
-        state0 = versions.read_version(spark, state_root, versions.INITIAL)
-        postings = px.build(state0.where("present").select("doc_id", "text"), "letters")
-        versions.write_version(postings, index_root, versions.INITIAL)
+    versions.start(initial_state(files), state_root)
+    state0 = versions.read(spark, state_root, ["path"], before=0)
+    versions.start(px.build(state0.where("present").select("doc_id", "text"), "letters"), index_root)
 
     events = (
         spark.readStream.schema(tables.FILE_EVENTS)
@@ -75,13 +65,12 @@ def run(
             F.col("event_time").alias("changed_at"),
             (F.col("action") != "delete").alias("present"),
         )
-        state = versions.upsert(versions.latest(spark, state_root, before=batch_id), now, ["path"])
-        versions.write_version(state, state_root, batch_id)
-        state = versions.read_version(spark, state_root, batch_id)
-        touched = now.select("doc_id").distinct()
-        fresh = px.build(state.where("present").join(touched, "doc_id", "left_semi").select("doc_id", "text"), "letters")
-        previous = versions.latest(spark, index_root, before=batch_id).select("term", "doc_id", "tf")
-        versions.write_version(versions.replace_groups(previous, fresh, touched, "doc_id"), index_root, batch_id)
+        versions.change(now, state_root, batch_id, ["path"])
+        touched = now.select("doc_id").distinct().persist()
+        state = versions.read(spark, state_root, ["path"]).where("present")
+        fresh = px.build(state.join(touched, "doc_id", "left_semi").select("doc_id", "text"), "letters")
+        versions.change(fresh, index_root, batch_id, ["doc_id"], touched)
+        touched.unpersist()
 
     writer = (
         deciding.writeStream.outputMode("update")
@@ -93,8 +82,8 @@ def run(
 
 
 def current_index(spark: SparkSession, index_root: str) -> DataFrame:
-    return versions.latest(spark, index_root).select("term", "doc_id", "tf")
+    return versions.read(spark, index_root, ["doc_id"]).select("term", "doc_id", "tf")
 
 
 def current_state(spark: SparkSession, state_root: str) -> DataFrame:
-    return versions.latest(spark, state_root).where("present").select("path", "doc_id", "text", "changed_at")
+    return versions.read(spark, state_root, ["path"]).where("present").select("path", "doc_id", "text", "changed_at")

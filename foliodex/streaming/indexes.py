@@ -5,19 +5,17 @@ byte offset, a file by its listing id), so a row delivered twice counts once
 even across batches and restarts.  The postings are a streaming count by
 (term, doc_id) whose state holds the running totals; in update mode each
 micro-batch emits only the postings whose counts changed, and ``foreachBatch``
-upserts them into the versioned index table.  Progress, dedup state and counts
+writes just these as a change of the index table.  Progress, dedup state and counts
 live in the checkpoint folder, so a stopped query resumes where it left off.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from foliodex.functions import text as tx
 from foliodex.operators import postings as px
-from foliodex.sources import tables
-from foliodex.streaming import versions
+from foliodex.sources import tables, versions
 from foliodex.streaming.settings import started_with
 
 POSTINGS_SCHEMA = "term string, doc_id string, tf bigint"
@@ -29,15 +27,10 @@ def _source(spark: SparkSession, folder: str, table: str, files_per_batch: int)
 
 def _run(postings: DataFrame, checkpoint: str, index_root: str, state_partitions: int | None) -> None:
     spark = postings.sparkSession
-    try:
-        versions.versions(spark, index_root)
-    except AnalysisException:  # no version written yet
-        versions.write_version(spark.createDataFrame([], POSTINGS_SCHEMA), index_root, versions.INITIAL)
+    versions.start(spark.createDataFrame([], POSTINGS_SCHEMA), index_root)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        previous = versions.latest(spark, index_root, before=batch_id).select("term", "doc_id", "tf")
-        merged = versions.upsert(previous, changed.select("term", "doc_id", "tf"), ["term", "doc_id"])
-        versions.write_version(merged, index_root, batch_id)
+        versions.change(changed.select("term", "doc_id", "tf"), index_root, batch_id, ["term", "doc_id"])
 
     writer = (
         postings.writeStream.outputMode("update")
@@ -82,4 +75,4 @@ def run_file_index(
 
 def current_index(spark: SparkSession, index_root: str) -> DataFrame:
     """The newest version of a stream-maintained index."""
-    return versions.latest(spark, index_root).select("term", "doc_id", "tf")
+    return versions.read(spark, index_root, ["term", "doc_id"]).select("term", "doc_id", "tf")
