@@ -42,6 +42,31 @@ def merge(*indexes: DataFrame) -> DataFrame:
     return out.groupBy("term", "doc_id").agg(F.sum("tf").cast("bigint").alias("tf"))
 
 
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(term, doc_id, tf_before, tf_after, change)`` for every posting that two indexes do not share.
+
+    A posting that one of them lacks counts as 0 there and is ``added`` or ``removed``; others are ``changed``.
+    """
+    old = before.select("term", "doc_id", F.col("tf").alias("tf_before"), F.lit(None).cast("bigint").alias("tf_after"))
+    new = after.select("term", "doc_id", F.lit(None).cast("bigint").alias("tf_before"), F.col("tf").alias("tf_after"))
+    both = old.unionByName(new).groupBy("term", "doc_id").agg(F.max("tf_before").alias("b"), F.max("tf_after").alias("a"))
+    change = F.when(F.col("b").isNull(), "added").when(F.col("a").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("b").eqNullSafe(F.col("a"))).select(
+        "term",
+        "doc_id",
+        F.coalesce("b", F.lit(0)).cast("bigint").alias("tf_before"),
+        F.coalesce("a", F.lit(0)).cast("bigint").alias("tf_after"),
+        change.alias("change"),
+    )
+
+
+def apply_difference(postings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The later index, from the earlier one and their :func:`difference`."""
+    kept = postings.select("term", "doc_id", "tf").join(changes.select("term", "doc_id"), ["term", "doc_id"], "left_anti")
+    new = changes.where(F.col("change") != "removed").select("term", "doc_id", F.col("tf_after").alias("tf"))
+    return kept.unionByName(new)
+
+
 def _ordered_postings(postings: DataFrame) -> Column:
     """The group's postings as ``array<struct<doc_id, tf>>``, highest tf first, then doc_id."""
     keyed = F.sort_array(F.collect_list(F.struct((-F.col("tf")).alias("k"), "doc_id", "tf")))

@@ -10,6 +10,8 @@ result in DuckDB SQL over the same tables; the tests compare the two.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,6 +180,30 @@ def import_text_index(spark: SparkSession, sf_dir: str, out: str | None = None)
 IMPORT_TEXT_INDEX_SQL = with_ctes(STORED_INDEX_CTE, body="SELECT term, doc_id, tf FROM sp")
 
 
+def compact_text_index(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Rewrite the stored text index as one line per term, in byte order of the terms.
+
+    Malformed lines go to the table ``<out>-quarantine``.  Postings whose term or
+    document holds a line break cannot be written and go to ``<out>-rejected``.
+    """
+    lines = cx.index_lines(spark, sf_dir)
+    folder = _out(spark, out, "compact_index")
+    store.save(tix.quarantine(lines), f"{folder}-quarantine")
+    postings = store.load(spark, store.save_postings(tix.import_postings(lines), f"{folder}-postings"))
+    broken = F.col("term").rlike(r"[\r\n]") | tx.unwritable_doc_id("doc_id")
+    store.save(postings.where(broken), f"{folder}-rejected")
+    table = store.load(spark, store.save(px.text_lines(postings.where(~broken)), f"{folder}-table"))
+    store.save_text(table, folder, in_order_of=["term"])
+    return table
+
+
+COMPACT_TEXT_INDEX_SQL = with_ctes(
+    STORED_INDEX_CTE,
+    body="""SELECT term, concat(term, chr(9), string_agg(concat(doc_id, ' ', tf, ' '), '' ORDER BY tf DESC, doc_id)) AS line
+FROM sp WHERE NOT regexp_matches(concat(term, doc_id), '[\\r\\n]') GROUP BY term""",
+)
+
+
 def index_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The malformed lines of the stored text index, with the reason each is rejected."""
     return tix.quarantine(cx.index_lines(spark, sf_dir))
@@ -238,10 +264,17 @@ st AS (
 CURRENT_SHELF_STATE_SQL = with_ctes(_STATE_CTE, body="SELECT path, doc_id, text, changed_at FROM st")
 
 
-def apply_file_events(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """The file index of the folder after the change feed, stored as a table."""
-    state = _state(spark, sf_dir).select("doc_id", "text")
-    path = store.save_postings(px.build(state, "letters"), _out(spark, out, "file_index_applied"))
+def apply_file_events(spark: SparkSession, sf_dir: str, out: str | None = None, index: str | None = None) -> DataFrame:
+    """The file index of the folder after the change feed, stored as a table.
+
+    With the path of a stored ``index`` of the listing, only documents that the
+    feed touches are read again.
+    """
+    if index is None:
+        postings = px.build(_state(spark, sf_dir).select("doc_id", "text"), "letters")
+    else:
+        postings = px.apply_difference(store.load(spark, index), diff_index_versions(spark, sf_dir))
+    path = store.save_postings(postings, _out(spark, out, "file_index_applied"))
     return store.load(spark, path)
 
 
@@ -254,6 +287,41 @@ APPLY_FILE_EVENTS_SQL = with_ctes(
 )
 
 
+def diff_index_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every posting of the file index that the change feed adds, removes or counts anew.
+
+    Only documents that the feed names are read, and those of a path that the
+    listing has more than once, of which the state after the feed keeps one.
+    """
+    files = tables.read_distinct(spark, sf_dir, "shelf_files")
+    events = tables.read_distinct(spark, sf_dir, "file_events")
+    relisted = files.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    touched = events.select("path").union(relisted.select("path")).select(tx.base_name("path").alias("doc_id")).distinct()
+
+    def of_touched(df: DataFrame) -> DataFrame:
+        return df.withColumn("doc_id", tx.base_name("path")).join(touched, "doc_id", "left_semi")
+
+    before, feed = of_touched(files), of_touched(events).drop("doc_id")
+    after = changes.current_state(before.drop("doc_id"), feed)
+    return px.difference(*(px.build(df.select("doc_id", "text"), "letters") for df in (before, after)))
+
+
+DIFF_INDEX_VERSIONS_SQL = with_ctes(
+    FILE_POSTINGS_CTE,
+    _STATE_CTE,
+    re.sub(
+        r"\b(files|file_pieces|fp)\b",
+        r"new_\1",
+        FILE_POSTINGS_CTE.replace(
+            "files AS (SELECT DISTINCT file_id, path, text FROM shelf_files)", "files AS (SELECT path, text FROM st)"
+        ),
+    ),
+    body="""SELECT term, doc_id, coalesce(o.tf, 0)::BIGINT AS tf_before, coalesce(n.tf, 0)::BIGINT AS tf_after,
+       CASE WHEN o.tf IS NULL THEN 'added' WHEN n.tf IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM fp o FULL OUTER JOIN new_fp n USING (term, doc_id) WHERE o.tf IS DISTINCT FROM n.tf""",
+)
+
+
 # --- describing the indexes -----------------------------------------------------------
 
 
