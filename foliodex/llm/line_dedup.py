@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from foliodex.llm.common import map_texts, only, read_documents, store
 
 EDITS = 2
-# Shorter lines only count as repeated when they are equal, since few edits can change all they say.
+# By default, shorter lines only count as repeated when they are equal, since few edits can change all they say.
 MIN_CHARS = 30
 # Codes of the counts 0 to 7; each differs from the next, and the last from the first, in one bit.
 CYCLE = np.array([0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100, 0b1000], np.uint64)
-# Documents without an id come after all others.
-_LAST = 2**63 - 1
+# Documents without an id come after all others, told apart by a hash of their text in this range.
+_LAST, _UNNAMED = 2**63 - 1, 2**48
 
 
 def within(x: str, y: str, edits: int) -> bool:
@@ -169,8 +169,8 @@ def _later_of(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def near_copies(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``line_id`` of the lines that have an earlier line at most ``edits`` away.
+def near_copies(lines: DataFrame, edits: int = EDITS, least: int = MIN_CHARS) -> DataFrame:
+    """``line_id`` of the lines of ``least`` characters that have an earlier line at most ``edits`` away.
 
     ``lines`` is a stored table of ``(line_id, line, first, letters)``.  In a
     large group of near copies the pairs would grow with the square of its
@@ -178,11 +178,14 @@ def near_copies(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     earliest one there.  After that only pairs are compared whose later line
     has not been found to be a copy yet.
     """
-    long = lines.where(F.length("line") >= MIN_CHARS)
+    long = lines.where(F.length("line") >= least)
     row = F.struct("first", "line_id", "letters", F.length("line").alias("length"))
     earliest = long.select(row.alias("row"), F.explode(segments(edits)).alias("key")).groupBy("key").agg(F.min("row").alias("x"))
-    asked = long.select(row.alias("y"), F.explode(probes(edits)).alias("key"))
-    met = store(asked.join(earliest, "key").where("x.line_id <> y.line_id"), "line-meetings")
+    # most substrings meet no other line, so only their keys travel
+    asked = long.select("line_id", F.explode(probes(edits)).alias("key"))
+    found = store(asked.join(earliest, "key").where("x.line_id <> line_id"), "line-keys")
+    others = only(long.select("line_id", row.alias("y")), found.select("line_id").distinct(), "line_id")
+    met = store(found.join(others, "line_id").select("key", "x", "y"), "line-meetings")
     copies = store(_later_of(met.where(_near("x", "y", edits)), lines, edits), "line-copies")
 
     # A line stands in the index under a key when it is as long as the earliest one there.
@@ -196,21 +199,23 @@ def near_copies(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     return copies.union(_later_of(others, lines, edits)).distinct()
 
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = MIN_CHARS) -> DataFrame:
     """``(doc_id, n_lines, n_dropped, dropped)``, one row per document; ``dropped`` holds line numbers from 0.
 
     A line is dropped when an equal line stands in a document with a smaller
     ``doc_id`` or earlier in its own, or when a line at most ``edits`` away
     does first appear before it (in the same document: the one that sorts first
-    stays).  Lines of fewer than ``MIN_CHARS`` characters are dropped only for an
-    equal line, since few edits can change all they say.  Lines without a word always stay.  A null text has no lines; rows
-    with the same ``doc_id`` must be copies.
+    stays).  Lines of fewer than ``least`` characters are dropped only for an
+    equal line; 0 compares them all.  Lines without a word always stay.  A null text
+    has no lines.  Rows with the same ``doc_id`` must be copies; documents without one
+    come last, and count as copies when their texts are equal.
     """
-    place = F.coalesce("doc_id", F.lit(_LAST)).alias("place")
+    unnamed = F.lit(_LAST) - F.pmod(F.xxhash64("text"), F.lit(_UNNAMED))
+    place = F.coalesce("doc_id", unnamed).alias("place")
     every = docs.select(place, F.posexplode(F.split("text", "\n")).alias("number", "line")).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     distinct = every.groupBy("line").agg(F.min("place").alias("first"))
     distinct = store(with_marks(distinct.select(F.monotonically_increasing_id().alias("line_id"), "line", "first")), "lines")
-    later = near_copies(distinct, edits)
+    later = near_copies(distinct, edits, least)
 
     name = [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
     verdicts = distinct.join(later.withColumn("near", F.lit(True)), "line_id", "left").select(*name, "first", "near")

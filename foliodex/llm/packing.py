@@ -151,8 +151,13 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], Iterator[bytes]]:
     return encode
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
-    """``(doc_id, piece, start, length, ids_crc32)``: every document's ids and ``end_id``, cut where they are too long."""
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE, end_id: int = END_ID, with_ids: bool = False
+) -> DataFrame:
+    """``(doc_id, piece, start, length, ids_crc32)``: every document's ids and ``end_id``, cut where they are too long.
+
+    ``with_ids`` adds the column ``ids``, the ids themselves.
+    """
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], "<u4").tobytes()
@@ -167,14 +172,16 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE, e
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         some = ids[at : at + 4 * capacity]
-                        rows.append((doc_id, piece, at // 4, len(some) // 4, zlib.crc32(some)))
-                kinds = (batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                names = ("doc_id", "piece", "start", "length", "ids_crc32")
+                        ids_too = (np.frombuffer(some, "<i4"),) if with_ids else ()
+                        rows.append((doc_id, piece, at // 4, len(some) // 4, zlib.crc32(some), *ids_too))
+                kinds = (batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
+                kinds = kinds if with_ids else kinds[:-1]
+                names = ("doc_id", "piece", "start", "length", "ids_crc32", "ids")[: len(kinds)]
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return docs.select("doc_id", "text").mapInArrow(work, schema)
 
 
@@ -205,10 +212,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     )
 
 
-def pack_texts(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+def pack_texts(docs: DataFrame, tokenizers: str | None = None, with_ids: bool = False) -> DataFrame:
     """Documents as pieces with their place in sequences of 4,096 tokens; a null text is only its end id."""
     path = tokenizer_file("word_bpe_49k.json", tokenizers)
-    return pack(store(cut_pieces(docs, path), "pieces"))
+    return pack(store(cut_pieces(docs, path, with_ids=with_ids), "pieces"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

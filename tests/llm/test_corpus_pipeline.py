@@ -20,6 +20,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {*range(30), 51}
+    assert all(len(r.ids) == r.length and r.ids[-1] == 1 for r in packed)
     assert len({r.sequence_id for r in packed}) == -(-sum(r.length for r in packed) // 4096)
 
 
@@ -37,3 +38,22 @@ def test_missing_and_repeated_ids(spark):
     docs = spark.createDataFrame([(i, t, "en", "made up", 0) for i, t in rows], DOCUMENTS)
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted((r.text, r.doc_id) for r in kept) == [(one, None), (two, None), (three, 4)]
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(i, text, None, "made up", 0) for i, text in enumerate(["one text", None, "another"])]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCUMENTS), "")
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
+def test_lines_of_documents_without_an_id(spark):
+    line = "a line that two documents without an id have in common"
+    rows = [(None, f"{line}\nown words of the first"), (None, f"own words of the second\n{line}"), (7, line)]
+    docs = spark.createDataFrame([(i, t, "en", "made up", 0) for i, t in rows], DOCUMENTS).coalesce(1)
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert {r.text for r in kept} == {rows[0][1], "own words of the second"}
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

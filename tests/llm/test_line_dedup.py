@@ -62,6 +62,22 @@ def test_later_lines_go(spark):
     assert {r.doc_id: (r.n_lines, r.dropped) for r in found} == {1: (5, [2]), 2: (4, [1]), 3: (3, [0]), 4: (0, [])}
 
 
+def test_documents_without_an_id(spark):
+    texts = ["alone one\nshared by both", "alone two\nanother\nshared by both", "alone one\nand named"]
+    rows = [(None, texts[0]), (None, texts[1]), (3, texts[2])]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    dropped = {r.n_lines: [] for r in found if r.doc_id is None} | {r.n_lines: r.dropped for r in found if r.doc_id is None}
+    assert [r.dropped for r in found if r.doc_id == 3] == [[]]
+    assert dropped in ({2: [0, 1], 3: []}, {2: [0], 3: [2]})
+
+
+def test_short_lines_on_request(spark):
+    docs = spark.createDataFrame([(1, "in 2019"), (2, "in 2020"), (3, "a"), (4, "on")], "doc_id long, text string")
+    found = {r.doc_id: r.dropped for r in line_dedup.repeated_lines(docs, least=0).collect()}
+    assert found == {1: [], 2: [0], 3: [], 4: [0]}
+    assert not any(r.n_dropped for r in line_dedup.repeated_lines(docs).collect())
+
+
 def test_odd_documents(spark):
     rows = line_dedup.repeated_lines(odd_documents(spark)).collect()
     assert len(rows) == len(TEXTS) + 5
