@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from foliodex.llm.common import map_texts, read_documents, tokenizer_file
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNK = 65_536
-OVERLAP = 1_024
+CHUNK = 8_192
+OVERLAP = 512
+# The library's own splitter runs out of stack on white space of several hundred thousand characters.
+LONG_SPACE = regex.compile(r"\s{10000}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,6 +46,9 @@ class Codec:
         self.tokens = {i: t for t, i in ranks.items()}
 
     def encode(self, text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            pieces = map(self.encoding._encode_single_piece, regex.findall(PATTERN, text))
+            return [i for piece in pieces for i in piece]
         return self.encoding.encode_ordinary(text)
 
     def decode(self, ids: list[int]) -> bytes:
@@ -91,8 +96,8 @@ def _codec(shared) -> Codec:
 def encode_documents(docs: DataFrame, ranks_path: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` of every text; a null text counts as empty.
 
-    Texts of more than ``chunk`` characters are encoded in pieces, each
-    distinct text once.
+    Texts of more than one chunk are split and stitched, and each distinct one is
+    encoded once; a text of one chunk has no place to stitch.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     text = F.coalesce(F.col("text"), F.lit(""))

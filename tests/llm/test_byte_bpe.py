@@ -28,3 +28,15 @@ def test_chunks_give_the_ids_of_whole_texts(spark, codec, chunk, overlap):
 
 def test_no_documents(spark):
     assert byte_bpe.encode_documents(no_documents(spark), tokenizer_file("byte_bpe_50k.tiktoken")).collect() == []
+
+
+def test_long_white_space(spark):
+    texts = [" " * 1_000_000, "\n" * 1_000_000 + "end", "a" + "\t " * 300_000 + "b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ranks = byte_bpe.tokenizer_file("byte_bpe_50k.tiktoken")
+    piece = byte_bpe.Codec(byte_bpe.read_ranks(ranks)).encoding._encode_single_piece
+    expected = {i: [t for p in byte_bpe.regex.findall(byte_bpe.PATTERN, text) for t in piece(p)] for i, text in enumerate(texts)}
+    for row in byte_bpe.encode_documents(docs, ranks).collect():
+        ids = b"".join(i.to_bytes(4, "little") for i in expected[row.doc_id])
+        assert (row.n_tokens, row.ids_sha256) == (len(ids) // 4, hashlib.sha256(ids).hexdigest())
+        assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
