@@ -1,12 +1,13 @@
-"""Byte-level BPE encoding and decoding, with long texts encoded in parallel chunks.
+"""Byte-level BPE encoding and decoding of texts in overlapping chunks.
 
-A long text is cut into overlapping chunks, and every chunk is split into
+A text is cut into overlapping chunks, and every chunk is split into
 pre-tokens on its own.  A chunk may start inside a pre-token, so its first
 boundaries can be wrong.  The split looks only forward from a boundary, so from
 the first boundary it shares with the chunk before, both agree.  The chunks are
-stitched there, and the pieces between these places are encoded in parallel.
+stitched there, and the pieces between these places are encoded on their own.
 Where two chunks share no boundary in their overlap, their pieces stay one.
-Decoding joins the raw bytes of the ids.
+The chunks of a very long text are first dealt over tasks in parts, which are cut and
+stitched in the same way.  Decoding joins the raw bytes of the ids.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from foliodex.llm.common import map_texts, read_documents, tokenizer_file
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNK = 8_192
-OVERLAP = 512
+CHUNK = 4_096
+OVERLAP = 256
+PART_CHUNKS = 16
 # The library's own splitter runs out of stack on white space of several hundred thousand characters.
 LONG_SPACE = regex.compile(r"\s{10000}")
 
@@ -41,11 +43,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Codec:
     """Encodes text to ids and ids back to bytes."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], chunk: int = CHUNK, overlap: int = OVERLAP):
+        self.chunk, self.overlap = chunk, overlap
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.tokens = {i: t for t, i in ranks.items()}
 
     def encode(self, text: str) -> list[int]:
+        """The ids of a text, encoded between the places where its chunks can be stitched."""
+        size, over = self.chunk, self.overlap
+        chunks = [boundaries(text[at : at + size + over], at, size, over) for at in range(0, len(text), size)]
+        cuts = stitch(chunks, len(text))
+        return [i for a, b in zip(cuts, cuts[1:]) for i in self.encode_piece(text[a:b])]
+
+    def encode_piece(self, text: str) -> list[int]:
         if LONG_SPACE.search(text):
             pieces = map(self.encoding._encode_single_piece, regex.findall(PATTERN, text))
             return [i for piece in pieces for i in piece]
@@ -71,7 +81,7 @@ def boundaries(text: str, at: int, size: int, overlap: int, split: Callable = re
     head, tail = [0], []
     for m in split(text):
         end = m.end()
-        if end < len(text) and not text[end - 1].isspace():
+        if (end <= overlap or end >= size) and end < len(text) and not text[end - 1].isspace():
             if end <= overlap:
                 head.append(end)
             if end >= size:
@@ -89,22 +99,18 @@ def stitch(chunks: list[dict], length: int) -> list[int]:
     return [*cuts, length]
 
 
-def _codec(shared) -> Codec:
-    return Codec(shared.value)
-
-
 def encode_documents(docs: DataFrame, ranks_path: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` of every text; a null text counts as empty.
 
-    Texts of more than one chunk are split and stitched, and each distinct one is
-    encoded once; a text of one chunk has no place to stitch.
+    Each distinct text of more than ``PART_CHUNKS`` chunks is encoded once, by several tasks.
     """
+    part = PART_CHUNKS * chunk
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = docs.select("doc_id", text.alias("text"))
 
     def prepare():
-        codec = _codec(shared)
+        codec = Codec(shared.value, chunk, overlap)
 
         def digest(texts: list[str]) -> dict[str, tuple]:
             rows = [(n, hashlib.sha256(i).hexdigest(), hashlib.sha256(d).hexdigest()) for n, i, d in map(codec.both, texts)]
@@ -112,24 +118,25 @@ def encode_documents(docs: DataFrame, ranks_path: str, chunk: int = CHUNK, overl
 
         return digest
 
-    short = docs.where(F.length("text") <= chunk)
+    short = docs.where(F.length("text") <= part)
     encoded = map_texts(short, ["doc_id"], prepare, "n_tokens long, ids_sha256 string, decoded_sha256 string")
-    long = docs.where(F.length("text") > chunk).withColumn("key", F.sha2("text", 256))
+    long = docs.where(F.length("text") > part).withColumn("key", F.sha2("text", 256))
     results = _encode_long(long.select("key", "text").dropDuplicates(["key"]), shared, chunk, overlap)
     return encoded.unionByName(long.select("doc_id", "key").join(results, "key").drop("key"))
 
 
 def _encode_long(texts: DataFrame, shared, chunk: int, overlap: int) -> DataFrame:
     """One row of digests per ``key``, from pieces that are encoded in parallel."""
-    starts = F.expr(f"sequence(0, length(text) - 1, {chunk})")
+    part = PART_CHUNKS * chunk
+    starts = F.expr(f"sequence(0, length(text) - 1, {part})")
     chunks = texts.select("key", F.length("text").alias("length"), "text", F.explode(starts).alias("at")).select(
-        "key", "length", "at", F.substring("text", F.col("at") + 1, F.lit(chunk + overlap)).alias("text")
+        "key", "length", "at", F.substring("text", F.col("at") + 1, F.lit(part + overlap)).alias("text")
     )
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                boundaries(t, at, chunk, overlap)
+                boundaries(t, at, part, overlap)
                 for t, at in zip(batch.column("text").to_pylist(), batch.column("at").to_pylist(), strict=True)
             ]
             ends = [pa.array([f[k] for f in found], pa.list_(pa.int32())) for k in ("head", "tail")]
@@ -158,7 +165,7 @@ def _encode_long(texts: DataFrame, shared, chunk: int, overlap: int) -> DataFram
     )
 
     def prepare():
-        codec = _codec(shared)
+        codec = Codec(shared.value, chunk, overlap)
         return lambda own: dict(zip(("n", "ids", "raw"), zip(*map(codec.both, own), strict=True), strict=True))
 
     coded = map_texts(pieces.repartition("key", "start"), ["key", "start"], prepare, "n long, ids binary, raw binary")

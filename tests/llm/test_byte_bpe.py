@@ -13,19 +13,25 @@ def codec():
     return byte_bpe.Codec(byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
-@pytest.mark.parametrize(("chunk", "overlap"), [(65_536, 1_024), (37, 11), (10, 3)])
+@pytest.mark.parametrize(("chunk", "overlap"), [(4_096, 256), (37, 11), (10, 3)])
 def test_chunks_give_the_ids_of_whole_texts(spark, codec, chunk, overlap):
     rows = byte_bpe.encode_documents(odd_documents(spark), tokenizer_file("byte_bpe_50k.tiktoken"), chunk, overlap).collect()
     assert len(rows) == len(TEXTS) + 5
     for r in rows:
         if r.doc_id is not None:
             text = TEXTS[r.doc_id] or ""
-            ids = codec.encode(text)
+            ids = codec.encoding.encode_ordinary(text)
             assert codec.decode(ids) == text.encode()
             digests = [hashlib.sha256(x).hexdigest() for x in (np.array(ids, "<u4").tobytes(), text.encode())]
             assert [r.n_tokens, r.ids_sha256, r.decoded_sha256] == [len(ids), *digests]
 
 
+@pytest.mark.parametrize("text", [" \n" * 30 + "x", "it's  we'll\n\n you're 123 " * 9, "a" * 99, "", " a", "\t\t \u3000b  c" * 20])
+def test_stitched_pieces_give_the_ids_of_the_text(codec, text):
+    small = byte_bpe.Codec({t: i for i, t in codec.tokens.items()}, 7, 4)
+    assert small.encode(text) == codec.encoding.encode_ordinary(text)
+
+
 def test_no_documents(spark):
     assert byte_bpe.encode_documents(no_documents(spark), tokenizer_file("byte_bpe_50k.tiktoken")).collect() == []
 
