@@ -9,17 +9,21 @@
 * Catalogue: distinct base names of every ``shelf_files`` row, numbered.
 
 Dropping copies shuffles the text once by its copy key, which also spreads one
-huge file's lines over many tasks before they are tokenized.
+huge file's lines over many tasks before they are tokenized.  Searches know their
+words, so they drop copies of hits instead and shuffle no text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliodex.functions import text as tx
 from foliodex.operators import catalog as cat
 from foliodex.operators import postings as px
+from foliodex.operators.search import split_query
 from foliodex.sources import tables
 from foliodex.sources import text_index
 
@@ -35,12 +39,36 @@ def file_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     return files.select(tx.base_name("path").alias("doc_id"), "text")
 
 
-def line_postings(spark: SparkSession, sf_dir: str, id_by: str = "name") -> DataFrame:
-    return px.build(line_corpus(spark, sf_dir, id_by), "ascii")
+def line_postings(
+    spark: SparkSession, sf_dir: str, id_by: str = "name", words: str | Sequence[str] | None = None
+) -> DataFrame:
+    """Postings of the line corpus, of all terms or only of some ``words``."""
+    if words is None:
+        return px.build(line_corpus(spark, sf_dir, id_by), "ascii")
+    doc = tx.base_name("path") if id_by == "name" else F.col("path")
+    return _postings_of(tables.read_table(spark, sf_dir, "shelf_lines"), ["path", "byte_offset"], doc, "ascii", words)
+
+
+def file_postings(
+    spark: SparkSession, sf_dir: str, profile: str = "letters", words: str | Sequence[str] | None = None
+) -> DataFrame:
+    """Postings of the file corpus, of all terms or only of some ``words``."""
+    if words is None:
+        return px.build(file_corpus(spark, sf_dir), profile)
+    files = tables.read_table(spark, sf_dir, "shelf_files")
+    return _postings_of(files, ["path", "file_id"], tx.base_name("path"), profile, words)
+
 
+def _postings_of(rows: DataFrame, key: list[str], doc: Column, profile: str, words: str | Sequence[str]) -> DataFrame:
+    """Postings of some words, with copies dropped after the words are found.
 
-def file_postings(spark: SparkSession, sf_dir: str, profile: str = "letters") -> DataFrame:
-    return px.build(file_corpus(spark, sf_dir), profile)
+    Copies of a row have their words at the same places.  So only the places
+    of hits are shuffled, never a text.
+    """
+    pieces = rows.select(*key, F.posexplode(tx.pieces_for(profile, "text")).alias("place", "piece"))
+    found = pieces.select(*key, "place", tx.term_for(profile, "piece").alias("term"))
+    wanted = sorted(set(split_query(words)))
+    return px.from_tokens(found.where(F.col("term").isin(wanted)).distinct().select(doc.alias("doc_id"), "term"))
 
 
 def index_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ FROM {postings} WHERE term = '{word}'"""
 
 def ranked_search_ascii(spark: SparkSession, sf_dir: str, q: str | Sequence[str] = DEFAULT_QUERY) -> DataFrame:
     """Rank documents of the line index by summed counts of the query's words."""
-    return sx.search(cx.line_postings(spark, sf_dir), q)
+    return sx.search(cx.line_postings(spark, sf_dir, words=q), q)
 
 
 RANKED_SEARCH_ASCII_SQL = with_ctes(LINE_POSTINGS_CTE, _QUERY_CTE, body=_ranked_sql("lp"))
@@ -43,7 +43,7 @@ RANKED_SEARCH_ASCII_SQL = with_ctes(LINE_POSTINGS_CTE, _QUERY_CTE, body=_ranked_
 
 def ranked_search_letters(spark: SparkSession, sf_dir: str, q: str | Sequence[str] = DEFAULT_QUERY) -> DataFrame:
     """Rank documents of the file index (letters profile) by summed counts."""
-    return sx.search(cx.file_postings(spark, sf_dir), q)
+    return sx.search(cx.file_postings(spark, sf_dir, words=q), q)
 
 
 RANKED_SEARCH_LETTERS_SQL = with_ctes(FILE_POSTINGS_CTE, _QUERY_CTE, body=_ranked_sql("fp"))
@@ -57,7 +57,7 @@ def ranked_search_by_path(
     Same-named files on different shelves rank separately here, unlike in the
     base-name index.
     """
-    return sx.search(cx.line_postings(spark, sf_dir, id_by="path"), q)
+    return sx.search(cx.line_postings(spark, sf_dir, id_by="path", words=q), q)
 
 
 RANKED_SEARCH_BY_PATH_SQL = with_ctes(
@@ -69,7 +69,7 @@ RANKED_SEARCH_BY_PATH_SQL = with_ctes(
 
 def score_documents(spark: SparkSession, sf_dir: str, q: str | Sequence[str] = DEFAULT_QUERY) -> DataFrame:
     """Unranked ``(doc_id, score)``: summed counts of the query's words per document of the line index."""
-    return sx.scores(cx.line_postings(spark, sf_dir), q)
+    return sx.scores(cx.line_postings(spark, sf_dir, words=q), q)
 
 
 SCORE_DOCUMENTS_SQL = with_ctes(
@@ -81,7 +81,7 @@ SCORE_DOCUMENTS_SQL = with_ctes(
 
 def filter_nonzero_score(spark: SparkSession, sf_dir: str, q: str | Sequence[str] = "der") -> DataFrame:
     """Per document of the file index, the summed counts of the query's words, zero sums left out."""
-    return sx.nonzero_scores(cx.file_postings(spark, sf_dir), q)
+    return sx.nonzero_scores(cx.file_postings(spark, sf_dir, words=q), q)
 
 
 FILTER_NONZERO_SCORE_SQL = with_ctes(
@@ -93,7 +93,7 @@ FROM fp GROUP BY doc_id HAVING sum(CASE WHEN term = 'der' THEN tf ELSE 0 END) <>
 
 def union_hits(spark: SparkSession, sf_dir: str, words: str | tuple[str, ...] = ("the", "of")) -> DataFrame:
     """The file index's postings of each word in turn, duplicates kept, as a search adds them up."""
-    return sx.union_hits(cx.file_postings(spark, sf_dir), tx.word_list(words))
+    return sx.union_hits(cx.file_postings(spark, sf_dir, words=words), tx.word_list(words))
 
 
 UNION_HITS_SQL = with_ctes(
@@ -112,7 +112,7 @@ PHRASE_SEARCH_SQL = with_ctes(STORED_INDEX_CTE, _QUERY_CTE, body=_ranked_sql("sp
 
 def keyword_search(spark: SparkSession, sf_dir: str, w: str = "the") -> DataFrame:
     """Documents of the line index holding ``w``, most frequent first."""
-    return sx.keyword_search(cx.line_postings(spark, sf_dir), w)
+    return sx.keyword_search(cx.line_postings(spark, sf_dir, words=[w]), w)
 
 
 KEYWORD_SEARCH_SQL = with_ctes(LINE_POSTINGS_CTE, body=_keyword_sql("lp"))
@@ -132,7 +132,7 @@ KEYWORD_LOOKUP_SQL = with_ctes(STORED_INDEX_CTE, body=_keyword_sql("sp"))
 
 def search_normalized(spark: SparkSession, sf_dir: str, q: str = "The DER, la the zzzmissing") -> DataFrame:
     """Ranked line-index search with the query normalized like the text (ascii)."""
-    return sx.search(cx.line_postings(spark, sf_dir), q, normalize=True)
+    return sx.search(cx.line_postings(spark, sf_dir, words=sx.normalize_words(sx.split_query(q))), q, normalize=True)
 
 
 SEARCH_NORMALIZED_SQL = RANKED_SEARCH_ASCII_SQL
@@ -142,7 +142,7 @@ def search_top_k(
     spark: SparkSession, sf_dir: str, q: str | Sequence[str] = DEFAULT_QUERY, k: int = 10
 ) -> DataFrame:
     """The ``k`` best documents of a ranked line-index search."""
-    return sx.top_k(cx.line_postings(spark, sf_dir), q, k)
+    return sx.top_k(cx.line_postings(spark, sf_dir, words=q), q, k)
 
 
 SEARCH_TOP_K_SQL = with_ctes(
@@ -166,7 +166,7 @@ MISSING_QUERY_TERMS_SQL = with_ctes(
 
 def match_query_terms(spark: SparkSession, sf_dir: str, q: str | Sequence[str] = DEFAULT_QUERY) -> DataFrame:
     """The postings of every query word of the line index, repeats included, by word position."""
-    return sx.match_terms(cx.line_postings(spark, sf_dir), q)
+    return sx.match_terms(cx.line_postings(spark, sf_dir, words=q), q)
 
 
 MATCH_QUERY_TERMS_SQL = with_ctes(
@@ -180,7 +180,7 @@ def results_report(
     spark: SparkSession, sf_dir: str, q: str | Sequence[str] = DEFAULT_QUERY, out: str | None = None
 ) -> DataFrame:
     """Ranked line-index results as ``doc -> score`` lines, written as text in rank order."""
-    lines = sx.report_lines(sx.search(cx.line_postings(spark, sf_dir), q))
+    lines = sx.report_lines(sx.search(cx.line_postings(spark, sf_dir, words=q), q))
     folder = out or scratch_path(spark, "report")
     table = store.load(spark, store.save(lines, f"{folder}-table"))
     store.save_text(table, folder, in_order_of=["rank"])

@@ -8,7 +8,7 @@ import pytest
 
 from foliodex.operators import search as sx
 from foliodex.plans import corpora as cx
-from foliodex.plans import index_jobs
+from foliodex.plans import index_jobs, search_jobs
 
 
 def plan_text(df, capsys) -> str:
@@ -30,6 +30,20 @@ def test_search_runs_without_python_and_scans_lines_once(spark, folder, capsys):
     assert "shelf_lines.parquet" in plan
 
 
+@pytest.mark.parametrize("job", ["ranked_search_ascii", "ranked_search_letters", "keyword_search", "search_top_k"])
+def test_searches_shuffle_no_text(spark, folder, capsys, job):
+    def hits_only(postings, *_, **__):
+        return postings
+
+    module = pytest.MonkeyPatch()
+    with module.context() as patched:  # the postings a search reads, before it ranks them
+        for name in ("search", "keyword_search", "top_k"):
+            patched.setattr(sx, name, hits_only)
+        plan = plan_text(getattr(search_jobs, job)(spark, folder), capsys)
+    shuffled = [part.split("\n\n")[0] for part in plan.split(" Exchange\n")[1:]]
+    assert shuffled and not any("text" in part or "piece" in part for part in shuffled)
+
+
 def test_query_words_filter_before_counting(spark, folder, capsys):
     plan = plan_text(sx.scores(cx.line_postings(spark, folder), "the der"), capsys)
     details = plan[plan.index("(1) "):]
