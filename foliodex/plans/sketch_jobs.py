@@ -7,6 +7,7 @@ them against exact counts within the stated error.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliodex.operators import sketches, stats, tokenize
 from foliodex.plans import corpora as cx
@@ -25,5 +26,9 @@ def document_length_quantiles_approx(spark: SparkSession, sf_dir: str) -> DataFr
 def frequent_terms_approx(
     spark: SparkSession, sf_dir: str, phi: float = 0.001, eps: float = 0.0001
 ) -> DataFrame:
-    """Terms holding at least about ``phi`` of the line corpus's tokens, with estimated totals."""
-    return sketches.frequent_terms(tokenize.tokens(cx.line_corpus(spark, sf_dir), "ascii"), phi, eps)
+    """Terms holding at least about ``phi`` of the line corpus's tokens, with estimated totals.
+
+    Each document's terms are counted first, so the summary takes one row per posting and not per token.
+    """
+    counted = cx.line_postings(spark, sf_dir).select("term", F.col("tf").alias("w"))
+    return sketches.frequent_terms(counted, phi, eps)
