@@ -1,10 +1,12 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
 Two sets can only be similar enough if they share a token among the first few
-of each, whatever order all tokens are put in.  Candidates must pass this
-filter under several orders before their whole sets are compared.  Every order
-puts tokens of very many documents last, so passages that are quoted everywhere
-do not make candidates.
+of each, whatever order all tokens are put in.  Here every order starts with
+the tokens that the fewest documents hold, so passages that are quoted
+everywhere and what whole families of texts have in common do not make
+candidates.  Candidates meet under one order, at places where similar sets can
+meet.  They must then share enough first tokens under the other orders, and
+only then are their whole sets compared.
 
 Documents with equal sets are handled once.  In a large group of near copies
 the pairs would grow with the square of its size, so links are first sought
@@ -30,12 +32,16 @@ from foliodex.llm.components import components
 WORDS = 4
 PERCENT = 85
 
-# A token is put last when about this share of the documents holds it.
-COMMON_SHARE = 0.001
+# Hashed words a task remembers.
 REMEMBERED = 500_000
 
+# Documents are counted per token in a table of this many slots, dealt over blocks.  It takes 32 MB at every
+# corpus size.  Tokens that share a slot look more frequent than they are, which alters the order, not the result.
+BLOCKS, BLOCK_SLOTS = 1 << 10, 1 << 15
+
 # Multipliers that give the different orders; all are odd, so no two tokens become equal.
 ORDERS = (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+FIRSTS = ("first", "second", "third")
 
 
 class Shingles:
@@ -65,65 +71,83 @@ class Shingles:
         return np.unique(tokens ^ (tokens >> np.uint64(32)))
 
 
-def prefix(tokens: np.ndarray, common: np.ndarray, percent: int, order: int = 0) -> np.ndarray:
-    """The tokens of a set that come first in an order, so many that similar sets must share one."""
-    n = len(tokens)
-    size = n - -(-percent * n // 100) + 1
-    with np.errstate(over="ignore"):
-        keys = tokens * np.uint64(ORDERS[order])
-    if len(common):
-        last = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens
-        return np.concatenate([np.sort(keys[~last])[:size], np.sort(keys[last])])[:size]
-    return (keys if order == 0 else np.sort(keys))[:size]
+def ordered(tokens: np.ndarray, levels: np.ndarray, order: int = 0) -> np.ndarray:
+    """A set's tokens as sorted keys: how frequent a token is, in powers of two, then its place in one of the orders."""
+    places = (tokens * np.uint64(ORDERS[order])) >> np.uint64(8)
+    keys = (levels[tokens >> np.uint64(39)].astype(np.uint64) << np.uint64(56)) | places
+    keys.sort()
+    return keys
+
+
+def prefix(keys: np.ndarray, percent: int) -> np.ndarray:
+    """The first of a set's sorted keys, so many that similar sets must share one."""
+    return keys[: len(keys) - -(-percent * len(keys) // 100) + 1]
 
 
-def common_tokens(docs: DataFrame, words: int) -> np.ndarray:
-    """Sorted tokens that a share of about ``COMMON_SHARE`` of the documents hold.
+def token_levels(docs: DataFrame, words: int) -> np.ndarray:
+    """For each slot of the table, the number of documents that hold its tokens, as a power of two.
 
-    A token with that share of all documents has it in some run of documents
-    too, so each run reports only what is common there.  The result has at most
-    (tokens of a mean document) / (a quarter of the share) entries.
+    Tasks send the slots of their tokens block by block, two bytes for each.
     """
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(words)
         for batch in batches:
             texts = [t or b"" for t in batch.column("text").cast(pa.large_binary()).to_pylist()]
             for _, own in runs(batch, texts):
-                tokens, counts = np.unique(np.concatenate([shingles(t) for t in own]), return_counts=True)
-                often = counts >= max(2, COMMON_SHARE * len(own))
+                found = (np.concatenate([shingles(t) for t in own]) >> np.uint64(39)).astype(np.uint32)
+                found.sort()
+                ends = np.searchsorted(found, np.arange(1, BLOCKS + 1) * BLOCK_SLOTS)
+                parts = np.split((found % BLOCK_SLOTS).astype(np.uint16), ends[:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(tokens[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], names=["token", "n"]
+                    [pa.array(range(BLOCKS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
+                    names=["block", "slots"],
                 )
 
-    found = docs.select("text").mapInArrow(work, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    least = max(3.0, COMMON_SHARE * docs.count() / 4)
-    rows = found.where(F.col("n") >= least).select("token").toArrow()
-    return np.sort(rows["token"].to_numpy().view(np.uint64))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, found in zip(batch.column("block").to_pylist(), batch.column("slots"), strict=True):
+                own = counts.setdefault(block, np.zeros(BLOCK_SLOTS, np.int64))
+                own += np.bincount(np.frombuffer(found.as_buffer(), np.uint16), minlength=BLOCK_SLOTS)
+        for block, own in counts.items():
+            levels = np.log2(np.maximum(own, 1)).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([levels.tobytes()])], names=["block", "levels"])
+
+    sent = docs.select("text").mapInArrow(slots, "block int, slots binary").where(F.length("slots") > 0)
+    rows = sent.repartition("block").mapInArrow(count, "block int, levels binary").toArrow()
+    levels = np.zeros((BLOCKS, BLOCK_SLOTS), np.uint8)
+    for block, own in zip(rows["block"].to_pylist(), rows["levels"].to_pylist(), strict=True):
+        levels[block] = np.frombuffer(own, np.uint8)
+    return levels.ravel()
 
 
-def describe(docs: DataFrame, common, words: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, digest, tokens)``: set size, a digest of the set, and its first tokens."""
+def describe(docs: DataFrame, levels, words: int, percent: int) -> DataFrame:
+    """``(doc_id, n_shingles, digest, first, second, third)``: set size, a digest of the set, its first tokens in each order."""
 
     def prepare():
         shingles = Shingles(words)
 
         def all_texts(texts: list[bytes]) -> dict[str, list]:
             sets = [shingles(t) for t in texts]
+            firsts = {
+                name: [prefix(ordered(s, levels.value, order), percent).view(np.int64) for s in sets]
+                for order, name in enumerate(FIRSTS)
+            }
             return {
                 "n_shingles": [len(s) for s in sets],
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "tokens": [prefix(s, common.value, percent).view(np.int64) for s in sets],
+                **firsts,
             }
 
         return all_texts
 
-    return map_texts(docs, ["doc_id"], prepare, "n_shingles long, digest binary, tokens array<long>", as_bytes=True)
+    added = "n_shingles long, digest binary, " + ", ".join(f"{name} array<long>" for name in FIRSTS)
+    return map_texts(docs, ["doc_id"], prepare, added, as_bytes=True)
 
 
-def verify(pairs: DataFrame, docs: DataFrame, common, words: int, percent: int) -> DataFrame:
+def verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar enough; repeated rows of a document repeat its pairs."""
-    pairs = store(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = only(docs.select("doc_id", "text"), wanted, "doc_id")
 
@@ -137,7 +161,7 @@ def verify(pairs: DataFrame, docs: DataFrame, common, words: int, percent: int)
         for batch in batches:
             left, right = (batch.column(c) for c in ("left", "right"))
             similar = [
-                alike(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), common.value, percent)
+                alike(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), percent)
                 for x, y in zip(left, right, strict=True)
             ]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
@@ -150,34 +174,34 @@ def verify(pairs: DataFrame, docs: DataFrame, common, words: int, percent: int)
     )
 
 
-def alike(x: np.ndarray, y: np.ndarray, common: np.ndarray, percent: int) -> bool:
-    """Whether two sets share first tokens under every further order, and then enough tokens in all."""
-    for order in range(1, len(ORDERS)):
-        first = np.concatenate([prefix(s, common, percent, order) for s in (x, y)])
-        first.sort()
-        if not (first[1:] == first[:-1]).any():
-            return False
+def alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets share enough of their tokens."""
     both = np.concatenate([x, y])
     both.sort()
     shared = int(np.count_nonzero(both[1:] == both[:-1]))
     return 100 * shared >= percent * (len(x) + len(y) - shared)
 
 
-def _sizes_fit(percent: int) -> Column:
-    return percent * F.greatest("x.n", "y.n") <= 100 * F.least("x.n", "y.n")
+def _enough(shared: Column, x: str, y: str, percent: int) -> Column:
+    """Whether sets of sizes ``x`` and ``y`` are similar enough when they share so many tokens."""
+    return (100 + percent) * shared >= percent * (F.col(x) + F.col(y))
 
 
-def promising(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
-    """The pairs that share so many first tokens that their sets can be similar enough.
+def promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that share so many first tokens under every further order that their sets can be similar enough.
 
     What two sets share beyond the first tokens of one lies in the rest of that
     set, whose size is known.
     """
-    x = shared.select(F.col("set_id").alias("a"), F.col("n").alias("a_n"), "token")
-    y = shared.select(F.col("set_id").alias("b"), F.col("n").alias("b_n"), "token")
-    met = pairs.join(x, "a").join(y, ["b", "token"]).groupBy("a", "b", "a_n", "b_n").agg(F.count(F.lit(1)).alias("first"))
+    further = FIRSTS[1:]
+    for side in ("a", "b"):
+        own = [F.col(name).alias(f"{side}_{name}") for name in ("n", *further)]
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), *own), side)
     rest = F.ceil(percent * F.greatest("a_n", "b_n") / 100) - 1
-    return met.where((100 + percent) * (F.col("first") + rest) >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b")
+    for name in further:
+        first = F.size(F.array_intersect(f"a_{name}", f"b_{name}"))
+        pairs = pairs.where((first > 0) & _enough(first + rest, "a_n", "b_n", percent))
+    return pairs.select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -190,43 +214,50 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     copies.  A row without one joins the component of an equal set, or has a
     null component.
     """
-    common = docs.sparkSession.sparkContext.broadcast(common_tokens(docs, words))
-    described = store(describe(docs, common, words, percent).withColumn("row", F.monotonically_increasing_id()), "described")
+    levels = docs.sparkSession.sparkContext.broadcast(token_levels(docs, words))
+    described = store(describe(docs, levels, words, percent).withColumn("row", F.monotonically_increasing_id()), "described")
     filled = described.where("n_shingles > 0")
-    sets = store(filled.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.min("row").alias("row")), "set-ids")
-    firsts = (
-        filled.join(sets.where("set_id is not null").select("set_id", "row"), "row")
-        .select("set_id", F.col("n_shingles").alias("n"), F.explode("tokens").alias("token"))
-    )
+    ids = filled.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.min("row").alias("row"))
+    ids = store(ids, "set-ids")
+    sets = filled.withColumnRenamed("n_shingles", "n").join(ids.where("set_id is not null").select("set_id", "row"), "row")
+    firsts = sets.select("set_id", "n", F.posexplode("first").alias("place", "token"))
     several = firsts.groupBy("token").count().where("count > 1")
     shared = store(firsts.join(several.select("token"), "token", "left_semi"), "shared")
 
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        candidates = store(promising(store(pairs, f"{name}-met"), sets, percent), f"{name}-candidates")
+        return verify(candidates, docs, words, percent)
+
     # A different pivot for each token: the smallest id after flipping the bits that a hash of the token names.
     flip = F.xxhash64("token")
     pivots = shared.groupBy("token").agg(F.min(F.col("set_id").bitwiseXOR(flip)).alias("least"))
     marked = shared.join(pivots, "token").withColumn("pivot", F.col("least").bitwiseXOR(flip))
-    centre = marked.where("set_id = pivot").select("token", "set_id", "n")
-    near = promising(_pairs(shared, centre, percent), shared, percent)
-    links = store(verify(near, docs, common, words, percent), "links")
+    centre = marked.where("set_id = pivot").select("token", "set_id", "n", "place")
+    links = store(similar(_pairs(shared, centre, percent), "pivot"), "links")
 
     # What is left: documents that share a token but lie in different components so far.
     placed = store(_with_component(shared, components(links)), "placed")
     per_token = placed.groupBy("token", "component").count().groupBy("token")
     mixed = per_token.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("n_components"))
     open_rows = placed.join(mixed.where("n_components > 1").select("token", "main"), "token")
-    rest = promising(_pairs(open_rows, open_rows.where("component <> main"), percent, apart=True), shared, percent)
-    links = links.unionByName(verify(rest, docs, common, words, percent))
+    rest = _pairs(open_rows, open_rows.where("component <> main"), percent, apart=True)
+    links = links.unionByName(similar(rest, "open"))
 
-    joined = _with_component(sets, components(links)).select("digest", "component")
+    joined = _with_component(ids, components(links)).select("digest", "component")
     return described.join(joined, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
 
 def _pairs(rows: DataFrame, others: DataFrame, percent: int, apart: bool = False) -> DataFrame:
-    """Distinct pairs ``(a, b)`` that share a token and can be similar enough; ``apart``: of different components."""
+    """Distinct pairs ``(a, b)`` that share a token and can be similar enough; ``apart``: of different components.
+
+    The first token that two sets share in an order is followed by all others
+    they share, so its places bound their number.
+    """
     met = rows.alias("x").join(others.alias("y"), F.col("x.token") == F.col("y.token"))
-    met = met.where((F.col("x.set_id") != F.col("y.set_id")) & _sizes_fit(percent))
+    left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    met = met.where((F.col("x.set_id") != F.col("y.set_id")) & _enough(left, "x.n", "y.n", percent))
     if apart:
         met = met.where("x.component <> y.component")
     return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()

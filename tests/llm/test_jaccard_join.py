@@ -8,6 +8,7 @@ from foliodex.llm import jaccard_join
 from foliodex.llm.components import components
 from tests.llm.odd_texts import TEXTS, no_documents, odd_documents
 
+FLAT = np.zeros(jaccard_join.BLOCKS * jaccard_join.BLOCK_SLOTS, np.uint8)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -82,12 +83,22 @@ def test_similar_sets_share_first_tokens_in_every_order():
         n = int(rng.integers(1, 60))
         x = np.unique(rng.integers(0, 2**63, n, np.uint64))
         y = np.unique(np.r_[x[rng.random(len(x)) < 0.95], rng.integers(0, 2**63, 2, np.uint64)])
-        common = np.sort(rng.choice(x, len(x) // 3, replace=False))
+        levels = rng.integers(0, 4, jaccard_join.BLOCKS * jaccard_join.BLOCK_SLOTS, np.uint8) if n % 9 == 0 else FLAT
         shared = len(np.intersect1d(x, y))
         similar = 100 * shared >= 85 * (len(x) + len(y) - shared)
-        assert jaccard_join.alike(x, y, common, 85) == similar
-        if similar:
-            assert np.intersect1d(jaccard_join.prefix(x, common, 85), jaccard_join.prefix(y, common, 85)).size
+        assert jaccard_join.alike(x, y, 85) == similar
+        for order in range(len(jaccard_join.ORDERS) if similar else 0):
+            first = [jaccard_join.prefix(jaccard_join.ordered(s, levels, order), 85) for s in (x, y)]
+            assert np.intersect1d(*first).size
+
+
+def test_levels_tell_how_many_documents_hold_a_token(spark):
+    texts = [f"a passage that all quote own{i} more{i} words{i} here{i}" for i in range(40)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string").repartition(3)
+    levels = jaccard_join.token_levels(docs, 4)
+    quoted, own = (jaccard_join.Shingles()(t)[0] >> np.uint64(39) for t in (b"a passage that all", b"own7 more7 words7 here7"))
+    assert (levels[quoted], levels[own]) == (5, 0)
+    assert np.count_nonzero(levels) == 2
 
 
 def test_components_of_chains_and_stars(spark):
