@@ -228,11 +228,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         candidates = store(promising(store(pairs, f"{name}-met"), sets, percent), f"{name}-candidates")
         return verify(candidates, docs, words, percent)
 
-    # A different pivot for each token: the smallest id after flipping the bits that a hash of the token names.
-    flip = F.xxhash64("token")
-    pivots = shared.groupBy("token").agg(F.min(F.col("set_id").bitwiseXOR(flip)).alias("least"))
-    marked = shared.join(pivots, "token").withColumn("pivot", F.col("least").bitwiseXOR(flip))
-    centre = marked.where("set_id = pivot").select("token", "set_id", "n", "place")
+    # The pivot of a token is the document that has the fewest rarer tokens, so it lies in the middle of a family of
+    # edited copies.  Ties go to the smallest id after flipping the bits that a hash of the token names.
+    flipped = F.col("set_id").bitwiseXOR(F.xxhash64("token"))
+    pivots = shared.groupBy("token").agg(F.min(F.struct("place", flipped.alias("id"), "set_id"))["set_id"].alias("pivot"))
+    centre = shared.join(pivots, "token").where("set_id = pivot").select("token", "set_id", "n", "place")
     links = store(similar(_pairs(shared, centre, percent), "pivot"), "links")
 
     # What is left: documents that share a token but lie in different components so far.
