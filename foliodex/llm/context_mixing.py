@@ -1,148 +1,134 @@
-"""A byte model that mixes the predictions of several contexts, bit by bit.
-
-A text is a sequence of tokens: each word with a space after it, and one end.
-Every byte is coded as the branches on its way down a Huffman tree.  For each
-branch, one predictor per context (the last few bytes of the token, all of it so
-far, or that and the token before it, hashed) gives the odds it has seen in
-training.  The odds are combined in the logistic domain with weights that depend
-on which contexts are known, and the result is refined by a table of
-corrections.  Weights and corrections start with what training texts have taught
-and learn from each text as it goes on, so a branch's probability depends only
-on what stands before it.
+"""A model of sequences that mixes the predictions of several contexts, bit by bit.
+
+A sequence is made of symbols: the words of a text, or the bytes of a word.
+Every symbol is coded as the branches on its way down a Huffman tree.  For each
+branch there is one predictor for the branch alone and one for each context, a
+hash of the last few symbols; each gives the odds it has seen in training.  The
+odds are combined in the logistic domain with weights that depend on how well
+the contexts are known, and the result is refined by a table of corrections.
+Weights and corrections start with what training sequences have taught and learn
+from each sequence as it goes on, so a branch's probability depends only on what
+stands before it.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-CONTEXTS = (3, 5)
-SLOTS = 1 << 22
-END = b"\n"
-_BASE = 0x2C9277B5
-_INVERSE = pow(_BASE, -1, 1 << 32)
-
-# The contexts are the lengths above, the whole token so far, and that with the token before it.
-GATES = len(CONTEXTS) + 2
-# Weights to begin learning from, by the longest context that is known.
-WEIGHTS = np.array([[1, 0, 0, 0], [0.6, 0.4, 0, 0], [0.2, 0.45, 0.4, 0], [0.1, 0.2, 0.4, 0.4]], np.float32)
-# A text teaches the model after every so many bytes.
-STEP = 256
+# Counters are well known from this many sightings on; a context's level is how many of these it has reached.
+LEVELS = (1, 3, 12)
+GATES = (len(LEVELS) + 1) ** 2
+INPUTS = 3
+# The shares of the longer and the shorter context to begin learning from, by level.
+SHARES = np.array([0, 0.25, 0.4, 0.6])
+# A sequence teaches the model after every so many symbols.
+STEP = 64
 RATE = 0.3
-# How much a text must show to move what it started with by half.
+# How much a sequence must show to move what it started with by half.
 TRUST = 20.0
 CORRECTIONS = 12
-
-
-def token_bytes(words: Iterable[bytes]) -> bytes:
-    """The words of a text as the model reads them, with the end."""
-    joined = b" ".join(words)
-    return joined + b" " + END if joined else END
+# Log odds are stored as whole numbers in this unit, with the counter's level in the two lowest bits.
+UNIT = 512
 
 
 class Tree:
-    """A Huffman tree over the 256 byte values; every value has a code, whatever was counted."""
+    """A Huffman tree over the symbols 0 to n - 1; every symbol has a code, whatever was counted."""
 
     def __init__(self, counts: np.ndarray):
-        heap = [(int(n) + 1, i, i) for i, n in enumerate(counts)]
+        n = len(counts)
+        heap = [(int(c) + 1, i) for i, c in enumerate(counts)]
         heapq.heapify(heap)
-        parent: dict[int, tuple[int, int]] = {}
-        for node in range(256, 511):
-            (m, _, a), (n, _, b) = heapq.heappop(heap), heapq.heappop(heap)
-            parent[a], parent[b] = (node, 0), (node, 1)
-            heapq.heappush(heap, (m + n, node, node))
-        nodes, branches, self.lengths = [], [], np.zeros(256, np.int64)
-        for value in range(256):
-            path, at = [], value
-            while at in parent:
-                path.append(parent[at])
-                at = parent[at][0]
-            self.lengths[value] = len(path)
-            nodes += [node - 256 for node, _ in reversed(path)]
-            branches += [branch for _, branch in reversed(path)]
-        self.nodes, self.branches = np.array(nodes, np.uint32), np.array(branches, bool)
+        parent, branch = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, bool)
+        for node in range(n, 2 * n - 1):
+            (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[left] = parent[right] = node
+            branch[right] = True
+            heapq.heappush(heap, (a + b, node))
+        # All symbols climb to the root together, one branch at a time.
+        at, levels = np.arange(n), []
+        while (at != 2 * n - 2).any():
+            levels.append((np.flatnonzero(at != 2 * n - 2), at[at != 2 * n - 2]))
+            at = np.where(at != 2 * n - 2, parent[at], at)
+        self.size = n - 1
+        self.lengths = np.zeros(n, np.int64)
+        for symbols, _ in levels:
+            self.lengths[symbols] += 1
         self.starts = np.cumsum(self.lengths) - self.lengths
-
-    def walk(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many branches each byte takes, and node and branch of all of them in turn."""
-        lengths = self.lengths[data]
-        ends = np.cumsum(lengths)
-        places = np.repeat(self.starts[data] - ends + lengths, lengths)
+        self.nodes, self.branches = np.zeros(self.lengths.sum(), np.uint32), np.zeros(self.lengths.sum(), bool)
+        for height, (symbols, below) in enumerate(levels):
+            place = self.starts[symbols] + self.lengths[symbols] - 1 - height
+            self.nodes[place], self.branches[place] = parent[below] - n, branch[below]
+
+    def walk(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many branches each symbol takes, and node and branch of all of them in turn."""
+        lengths = self.lengths[symbols]
+        places = np.repeat(self.starts[symbols] - np.cumsum(lengths) + lengths, lengths)
         places += np.arange(len(places))
         return lengths, self.nodes[places], self.branches[places]
 
 
-def contexts(data: np.ndarray) -> list[np.ndarray]:
-    """For every byte a hash of what stands before it in its token: the last few bytes, all of them, and these with the token before.
-
-    The first token follows an end.
-    """
-    starts = np.ones(len(data), bool)
-    starts[1:] = (data[:-1] == 32) | (data[:-1] == 10)
-    place = np.arange(len(data), dtype=np.int32)
-    first = np.maximum.accumulate(np.where(starts, place, 0))
-    inside = place - first
-    state = np.zeros(len(data), np.uint32)
-    hashes = []
-    for back in range(1, max(CONTEXTS) + 1):
-        before = np.zeros(len(data), np.uint32)
-        before[back:] = data[:-back]
-        before[inside < back] = 0
-        state = state * np.uint32(0x2C9277B5) + before + np.uint32(1)
-        if back in CONTEXTS:
-            hashes.append(state * np.uint32(0x9E3779B1))
-    # A polynomial over the token so far, as the difference of two prefix sums
-    powers = np.full(len(data) + 1, _BASE, np.uint32)
-    inverse = np.full(len(data) + 1, _INVERSE, np.uint32)
-    powers[0] = inverse[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    np.multiply.accumulate(inverse, out=inverse)
-    sums = np.zeros(len(data) + 1, np.uint32)
-    np.cumsum((data.astype(np.uint32) + np.uint32(1)) * powers[:-1], dtype=np.uint32, out=sums[1:])
-    inside_token = (sums[:-1] - sums[first]) * inverse[first]
-    hashes.append(inside_token * np.uint32(0x9E3779B1))
-    begins = np.flatnonzero(starts)
-    before = np.full(len(begins), (END[0] + 1) * _BASE % (1 << 32), np.uint32)
-    before[1:] = (sums[begins[1:]] - sums[begins[:-1]]) * inverse[begins[:-1]] * powers[1:2]
-    before = (before ^ (before >> np.uint32(15))) * np.uint32(0x2545F491)
-    hashes.append((inside_token ^ np.repeat(before, np.diff(begins, append=len(data)))) * np.uint32(0x9E3779B1))
-    return hashes
-
-
-def slots(context: np.ndarray, lengths: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """The counter of each branch in the table of one context length."""
-    mixed = (np.repeat(context, lengths) ^ (nodes * np.uint32(0x85EBCA6B))) * np.uint32(0xC2B2AE35)
-    return mixed >> np.uint32(32 - SLOTS.bit_length() + 1)
-
-
-def count(tree: Tree, words: list[bytes], times: np.ndarray, context: int) -> np.ndarray:
-    """How often each counter of a context saw the branches 0 and 1, for words that occur so many times."""
-    data = np.frombuffer(b"".join(w if w == END else w + b" " for w in words), np.uint8)
-    sizes = np.fromiter((len(w) + (w != END) for w in words), np.int64, len(words))
-    lengths, nodes, branches = tree.walk(data)
-    weights = np.repeat(np.repeat(times.astype(np.float64), sizes), lengths)
-    own = slots(contexts(data)[context], lengths, nodes).astype(np.int64) * 2 + branches
-    return np.bincount(own, weights, 2 * SLOTS)
-
-
-def count_running(tree: Tree, text: bytes) -> np.ndarray:
-    """How often each counter of the context that reaches into the token before saw the branches 0 and 1 in running text."""
-    data = np.frombuffer(text, np.uint8)
-    lengths, nodes, branches = tree.walk(data)
-    return np.bincount(slots(contexts(data)[-1], lengths, nodes).astype(np.int64) * 2 + branches, minlength=2 * SLOTS)
+class Layout(NamedTuple):
+    """Where the counters of a model are: one for each node of the tree, then ``slots`` (a power of two) for each context."""
+
+    tree: Tree
+    orders: tuple[int, int]
+    slots: int
+
+    @property
+    def cells(self) -> int:
+        return self.tree.size + 2 * self.slots
+
+    def contexts(self, symbols: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+        """For every symbol, a hash of as many symbols before it in its sequence as each order says."""
+        place = places(sizes)
+        state, hashes = np.zeros(len(symbols), np.uint32), []
+        for back in range(1, self.orders[1] + 1):
+            before = np.zeros(len(symbols), np.uint32)
+            before[back:] = symbols[:-back]
+            before += np.uint32(1)
+            before[place < back] = 0
+            state = (state ^ (state >> np.uint32(15))) * np.uint32(0x2C9277B5) + before
+            if back in self.orders:
+                hashes.append((state ^ (state >> np.uint32(16))) * np.uint32(0x9E3779B1))
+        return hashes
+
+    def counters(self, contexts: list[np.ndarray], lengths: np.ndarray, nodes: np.ndarray) -> list[np.ndarray]:
+        """The counter of each branch, for the branch alone and in each context."""
+        own, shift = nodes * np.uint32(0x85EBCA6B), np.uint32(33 - self.slots.bit_length())
+        found = [nodes.astype(np.int64)]
+        for k, context in enumerate(contexts):
+            mixed = (np.repeat(context, lengths) ^ own) * np.uint32(0xC2B2AE35)
+            found.append((mixed >> shift).astype(np.int64) + (self.tree.size + k * self.slots))
+        return found
+
+    def count(self, table: np.ndarray, symbols: np.ndarray, sizes: np.ndarray) -> None:
+        """Add to ``table``, two numbers a counter, how often the sequences take the branches 0 and 1."""
+        contexts = self.contexts(symbols, sizes)
+        for start in range(0, len(symbols), 100_000):
+            some = slice(start, start + 100_000)
+            lengths, nodes, up = self.tree.walk(symbols[some])
+            for counter in self.counters([c[some] for c in contexts], lengths, nodes):
+                np.add.at(table, 2 * counter + up, table.dtype.type(1))
+
+
+def places(sizes: np.ndarray) -> np.ndarray:
+    """The place of each symbol in its sequence."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def odds(counts: np.ndarray) -> np.ndarray:
-    """Log odds of branch 1 for pairs of counts in a row; 0 where nothing was seen."""
-    pairs = counts.reshape(-1, 2) + 0.3
-    return np.log(pairs[:, 1] / pairs[:, 0]).astype(np.float16)
+    """Log odds of branch 1 for pairs of counts in a row, with the level of each counter; 0 where nothing was seen."""
+    pairs = counts.reshape(-1, 2)
+    level = np.searchsorted(LEVELS, pairs.sum(1), side="right")
+    logs = np.log((pairs[:, 1] + 0.3) / (pairs[:, 0] + 0.3))
+    return (np.rint(logs * (UNIT / 4)) * 4 + level).astype(np.int16)
 
 
 class Start(NamedTuple):
-    """Weights and corrections that texts start with, and how much each has been learned from."""
+    """Weights and corrections that sequences start with, and how much each has been learned from."""
 
     weights: np.ndarray
     weights_seen: np.ndarray
@@ -150,79 +136,83 @@ class Start(NamedTuple):
     fixes_seen: np.ndarray
 
 
-PLAIN = Start(WEIGHTS, np.zeros_like(WEIGHTS), np.zeros(CORRECTIONS, np.float32), np.zeros(CORRECTIONS, np.float32))
+def _plain() -> Start:
+    short, long = (s.ravel() for s in np.meshgrid(SHARES, SHARES, indexing="ij"))
+    weights = np.stack([(1 - long) * (1 - short), (1 - long) * short, long], 1)
+    return Start(weights, np.zeros_like(weights), np.zeros(CORRECTIONS), np.zeros(CORRECTIONS))
+
+
+PLAIN = _plain()
 
 
 def merged(parts: list[Start]) -> Start:
     """The mean of what was learned apart, by how much each part has seen."""
-    if not parts:
-        return PLAIN
     values = []
     for value, seen in ((0, 1), (2, 3)):
-        total = sum(p[seen] for p in parts)
-        mean = sum(p[value] * p[seen] for p in parts) / np.maximum(total, 1e-9)
-        values += [np.where(total > 0, mean, PLAIN[value]).astype(np.float32), total]
+        total = sum((p[seen] for p in parts), np.zeros_like(PLAIN[seen]))
+        mean = sum((p[value] * p[seen] for p in parts), np.zeros_like(total)) / np.maximum(total, 1e-9)
+        values += [np.where(total > 0, mean, PLAIN[value]), total]
     return Start(*values)
 
 
 class Model:
-    """Scores texts with a tree, a table of log odds for each context and what texts start with."""
-
-    def __init__(self, tree: Tree, tables: list[np.ndarray], start: Start = PLAIN):
-        self.tree, self.tables, self.start = tree, tables, start
-
-    def bits(self, texts: list[bytes]) -> np.ndarray:
-        """The bits that each text takes, given as the result of ``token_bytes``."""
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        n = len(texts)
-        trust = np.full((n * GATES, GATES), TRUST, np.float32), np.full(n * CORRECTIONS, TRUST, np.float32)
-        own = Start(np.tile(self.start.weights, (n, 1)), trust[0], np.tile(self.start.fixes, n), trust[1])
-        return self._follow(data, owner, place // STEP, own)
-
-    def learn(self, texts: list[bytes], start: Start) -> Start:
-        """What texts should start with, after going on from ``start`` through these as if they were one."""
-        data = np.frombuffer(b"".join(texts), np.uint8)
+    """Scores sequences with a table of log odds and what sequences start with."""
+
+    def __init__(self, layout: Layout, table: np.ndarray, start: Start = PLAIN):
+        self.layout, self.table, self.start = layout, table, start
+
+    def bits(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The bits that each sequence takes; they stand one after the other in ``symbols``."""
+        n = len(sizes)
+        own = Start(
+            np.tile(self.start.weights, (n, 1)),
+            np.full((n * GATES, INPUTS), TRUST),
+            np.tile(self.start.fixes, n),
+            np.full(n * CORRECTIONS, TRUST),
+        )
+        return self._follow(symbols, sizes, np.repeat(np.arange(n), sizes), places(sizes) // STEP, own)
+
+    def learn(self, symbols: np.ndarray, sizes: np.ndarray, start: Start) -> Start:
+        """What sequences should start with, after going on from ``start`` through these as if they were one."""
         own = Start(start.weights.copy(), start.weights_seen + TRUST, start.fixes.copy(), start.fixes_seen + TRUST)
-        self._follow(data, np.zeros(len(data), np.int64), np.arange(len(data)) // (8 * STEP), own)
+        step = np.arange(len(symbols)) // (8 * STEP)
+        self._follow(symbols, sizes, np.zeros(len(symbols), np.int64), step, own)
         return Start(own.weights, own.weights_seen - TRUST, own.fixes, own.fixes_seen - TRUST)
 
-    def _follow(self, data: np.ndarray, owner: np.ndarray, step: np.ndarray, own: Start) -> np.ndarray:
-        """The bits of each owner's bytes; ``own`` learns from them after every step."""
+    def _follow(self, symbols: np.ndarray, sizes: np.ndarray, owner: np.ndarray, step: np.ndarray, own: Start) -> np.ndarray:
+        """The bits of each owner's symbols; ``own`` learns from them after every step.
+
+        Only one step's branches are held at a time.
+        """
         order = np.argsort(step, kind="stable")
-        lengths, nodes, up = self.tree.walk(data[order])
-        whose = np.repeat(owner[order], lengths)
-        odds = np.empty((len(nodes), GATES), np.float32)
-        gate = whose * GATES
-        for k, (table, context) in enumerate(zip(self.tables, contexts(data), strict=True)):
-            odds[:, k] = table[slots(context[order], lengths, nodes)]
-            if k:
-                np.copyto(gate, whose * GATES + k, where=odds[:, k] != 0)
-        refined = np.empty(len(nodes), np.float32)
-        ends = np.cumsum(lengths)[np.cumsum(np.bincount(step)) - 1] if len(data) else []
-        begin, cells = 0, whose * CORRECTIONS
-        for end in ends:
+        symbols, owner, contexts = symbols[order], owner[order], [c[order] for c in self.layout.contexts(symbols, sizes)]
+        total = np.zeros(len(own.fixes) // CORRECTIONS)
+        begin = 0
+        for end in np.cumsum(np.bincount(step)):
             some = slice(begin, end)
             begin = end
-            x, at = odds[some], gate[some]
-            mixed = np.einsum("ij,ij->i", own.weights[at], x)
-            cell = cells[some] + np.clip(mixed + CORRECTIONS / 2, 0, CORRECTIONS - 1).astype(np.int64)
-            refined[some] = now = np.clip(mixed + own.fixes[cell], -14, 14)
-            chance = 1 / (1 + np.exp(-now))
-            error = up[some] - chance
+            lengths, nodes, up = self.layout.tree.walk(symbols[some])
+            if not len(nodes):
+                continue
+            first, last = int(owner[some].min()), int(owner[some].max()) + 1
+            whose = np.repeat(owner[some] - first, lengths)
+            seen = [self.table[c] for c in self.layout.counters([c[some] for c in contexts], lengths, nodes)]
+            gate = (whose * 4 + (seen[1] & 3)) * 4 + (seen[2] & 3)
+            weights, weights_seen = (w[first * GATES : last * GATES] for w in own[:2])
+            fixes, fixes_seen = (f[first * CORRECTIONS : last * CORRECTIONS] for f in own[2:])
+            inputs = [s * np.float32(1 / UNIT) for s in seen]
+            mixed = sum(weights[:, k].astype(np.float32)[gate] * x for k, x in enumerate(inputs))
+            cell = whose * CORRECTIONS + np.clip(mixed + CORRECTIONS / 2, 0, CORRECTIONS - 1).astype(np.int64)
+            refined = np.clip(mixed + fixes.astype(np.float32)[cell], -14, 14)
+            chance = 1 / (1 + np.exp(-refined))
+            error = up - chance
+            total[first:last] -= np.bincount(whose, np.log2(1 - np.abs(error)), last - first)
             # Newton's method for each number by itself, with all the curvature seen so far.
             # Sure but wrong predictions have next to none, so their error bounds the change.
             spread = np.maximum(chance * (1 - chance), error * error)
-            first, last = int(at.min()) // GATES * GATES, int(at.max()) + 1
-            at = (((at - first) * GATES)[:, None] + np.arange(GATES)).ravel()
-            change = x * error[:, None]
-            x *= x
-            x *= spread[:, None]
-            seen = own.weights_seen[first:last]
-            seen += np.bincount(at, x.ravel(), seen.size).reshape(seen.shape)
-            own.weights[first:last] += RATE * np.bincount(at, change.ravel(), seen.size).reshape(seen.shape) / seen
-            own.fixes_seen[:] += np.bincount(cell, spread, len(own.fixes))
-            own.fixes[:] += RATE * np.bincount(cell, error, len(own.fixes)) / own.fixes_seen
-        return np.bincount(whose, np.log2(1 + np.exp(np.where(up, -refined, refined))), len(own.fixes) // CORRECTIONS)
+            for k, x in enumerate(inputs):
+                weights_seen[:, k] += np.bincount(gate, x * x * spread, len(weights))
+                weights[:, k] += RATE * np.bincount(gate, x * error, len(weights)) / weights_seen[:, k]
+            fixes_seen += np.bincount(cell, spread, len(fixes))
+            fixes += RATE * np.bincount(cell, error, len(fixes)) / fixes_seen
+        return total

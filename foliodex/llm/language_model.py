@@ -1,16 +1,20 @@
 """Language-model scores of whole texts, learned from the corpus.
 
-The words of the training documents are counted once.  These counts give the
-word frequencies of the plain score, and, spelled out byte by byte, most counters
-of the context-mixing model.  Those for which word follows which are counted over
-the running texts.  Nothing but its fixed-size tables and a bounded
-list of common words is sent to the tasks; other words are looked up by a join.
+The words of the training texts are counted once.  These counts give the plain
+score.  For the context-mixing model, a text is a sequence of common words, one
+end, and gaps where rarer words stand.  What fills a gap is a word that training
+has counted, found by a join, so these counts grow with the corpus; or a new
+word, which a second model spells byte by byte.
+
+What is sent to the tasks is bounded: the common words and the counters of both
+models, whose number follows the corpus up to ``MOST_SLOTS`` a context.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +24,26 @@ from pyspark.sql import functions as F
 from foliodex.llm import context_mixing as cm
 from foliodex.llm.common import map_texts, read_documents, store, text_bucket
 
-# A word is common when it makes up at least this share of all tokens, so at most 200,000 words are.
-COMMON_SHARE = 5e-6
-COMMON_BYTES = 64
-# Distinct words that a task counts before it hands them on, and words behind one partial table.
+END = b"\n"
+# Symbols of the text model before the common words.
+GAP_SYMBOL, END_SYMBOL = 0, 1
+# At most so many words are common; each occurs so often and has at most so many bytes.
+COMMON_WORDS, COMMON_TIMES, COMMON_BYTES = 150_000, 3, 64
+# Distinct words that a task counts before it hands them on.
 HELD_WORDS = 400_000
-TABLE_WORDS = 1_000_000
-# Tokens of running text behind one partial table, and texts that teach the model what to start with.
-TABLE_TOKENS = 5_000_000
-TEACHERS = 1_000
+# Counters of one context: two for each symbol learned from, within these bounds.
+FEWEST_SLOTS, MOST_SLOTS = 1 << 12, 1 << 23
+# Symbols behind one partial table, and the pairs of numbers in a block of it.
+TABLE_SYMBOLS = 5_000_000
 BLOCK = 1 << 18
-# Tasks that add up the partial tables.
-ADDERS = 32
-# Texts scored together and counted together, in bytes.
-SCORED_BYTES = 250_000
-COUNTED_BYTES = 1_000_000
+# One in so many training sequences is not counted but teaches the model what to start with.
+TEACHERS = 64
+# Bytes of the texts, or of the words, that are worked on together.
+RUN_BYTES = 300_000
+# How many symbols before the next one the contexts reach: words of a text, bytes of a word.
+TEXT_ORDERS, SPELLING_ORDERS = (1, 2), (2, 4)
+
+Sequences = tuple[np.ndarray, np.ndarray]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -50,7 +59,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            counts[cm.END] += batch.num_rows
+            counts[END] += batch.num_rows
             for text in batch.column("text").cast(pa.large_binary()):
                 counts.update((text.as_py() or b"").lower().split())
                 if len(counts) > HELD_WORDS:
@@ -62,35 +71,27 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(work, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    for batch in batches:
-        if batch.num_rows:
-            yield batch.column("word").to_pylist(), batch.column("n").to_numpy()
-
-
-def byte_counts(words: DataFrame) -> np.ndarray:
-    """How often each byte value occurs in the counted words, with the space after each."""
+def common_from(words: DataFrame) -> int:
+    """The count from which on words are common, so that there are at most ``COMMON_WORDS`` of them."""
+    # Counts are grouped by their size, eight groups to a doubling.
+    group = F.floor(F.log2("n") * 8)
+    groups = words.where(F.col("n") >= COMMON_TIMES).groupBy(group.alias("size")).agg(F.min("n").alias("least"), F.count("*").alias("words"))
+    least, held = None, 0
+    for row in sorted(groups.collect(), key=lambda r: -r["size"]):
+        held += row["words"]
+        if held > COMMON_WORDS:
+            break
+        least = row["least"]
+    return least if least is not None else 1 << 62
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256)
-        for own, n in _batches(batches):
-            data = np.frombuffer(b" ".join(own) + b" ", np.uint8)
-            total += np.bincount(data, np.repeat(n, [len(w) + 1 for w in own]), 256)
-        yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(total.astype(np.int64))], names=["byte", "n"])
-
-    counts = np.zeros(256)
-    for row in words.mapInArrow(work, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect():
-        counts[row["byte"]] = row["n"]
-    return counts
 
-
-def token_runs(texts: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
-    """Texts in runs of about ``size`` bytes; a longer text is not cut."""
+def cut(items: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
+    """Items in runs of about ``size`` bytes; a longer one is not cut."""
     run: list[bytes] = []
     held = 0
-    for text in texts:
-        run.append(text)
-        held += len(text)
+    for item in items:
+        run.append(item)
+        held += len(item)
         if held > size:
             yield run
             run, held = [], 0
@@ -98,154 +99,187 @@ def token_runs(texts: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
         yield run
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-    """The texts as the model reads them."""
-    for batch in batches:
-        for text in batch.column("text").cast(pa.large_binary()):
-            yield cm.token_bytes((text.as_py() or b"").lower().split())
+def read_texts(ids: dict[bytes, int], texts: list[bytes]) -> Sequences:
+    """The common words and gaps of each text, and its end."""
+    symbols, sizes = [], []
+    for text in texts:
+        own = [ids.get(w, GAP_SYMBOL) for w in text.lower().split()]
+        own.append(END_SYMBOL)
+        symbols.append(np.array(own, np.int64))
+        sizes.append(len(own))
+    return np.concatenate(symbols), np.array(sizes)
+
 
+def spell(words: list[bytes]) -> Sequences:
+    """The bytes of each word and a space."""
+    return np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.int64), np.array([len(w) + 1 for w in words])
 
-def partial_tables(tree: cm.Tree, docs: DataFrame, words: DataFrame, n_tokens: int, n_words: int) -> DataFrame:
-    """``(context, block, counts)``: what each context has seen, in parts to be added up.
 
-    Contexts inside a word are counted from the words, the one that reaches
-    into the word before from the running texts.
-    """
-    schema = "context int, block int, counts binary"
-
-    def blocks(context: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for block in range(0, len(table), BLOCK):
-            columns = [[context], [block], [table[block : block + BLOCK].tobytes()]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary()), strict=True)],
-                names=["context", "block", "counts"],
-            )
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(own[i : i + 20_000], n[i : i + 20_000]) for own, n in _batches(batches) for i in range(0, len(own), 20_000)]
-        for context in range(cm.GATES - 1) if held else ():
-            table = np.zeros(2 * cm.SLOTS, np.float32)
-            for own, n in held:
-                table += cm.count(tree, own, n, context)
-            yield from blocks(context, table)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 * cm.SLOTS, np.float32)
-        for run in token_runs(_texts(batches), COUNTED_BYTES):
-            table += cm.count_running(tree, b"".join(run))
-        if table.any():
-            yield from blocks(cm.GATES - 1, table)
-
-    spelled = words.coalesce(max(1, round(n_words / TABLE_WORDS))).mapInArrow(spell, schema)
-    return spelled.union(docs.select("text").coalesce(max(1, round(n_tokens / TABLE_TOKENS))).mapInArrow(read, schema))
-
-
-def train(docs: DataFrame, words: DataFrame, n_tokens: int, n_words: int) -> cm.Model:
-    """The model of the texts ``docs``, whose counted words are ``words``.
-
-    About ``TEACHERS`` of the texts also teach it what to start with.  For that
-    their own counts are taken off, so that they are as new to it as the texts
-    to be scored.
+def train(rows: DataFrame, read: Callable[[list[bytes]], Sequences], counts: np.ndarray, orders: tuple[int, int]) -> cm.Model:
+    """A model of the sequences that ``read`` makes of the one column of ``rows``.
+
+    ``counts`` tells about how often each symbol occurs in them.
     """
-    tree = cm.Tree(byte_counts(words))
-    n_docs = words.where(F.col("word") == F.lit(cm.END)).agg(F.sum("n")).first()[0] or 0
-    chosen = F.pmod(F.xxhash64("text"), F.lit(max(2, n_docs // TEACHERS))) == 0
-    teachers = store(docs.where(chosen).select("text"), "teachers")
-    own_words = store(count_words(teachers), "teachers-words")
-    parts = partial_tables(tree, docs, words, n_tokens, n_words).withColumn("own", F.lit(False))
-    own_parts = partial_tables(tree, teachers, own_words, 0, 0).withColumn("own", F.lit(True))
+    n_symbols = int(counts.sum())
+    slots = min(max(1 << (2 * n_symbols).bit_length(), FEWEST_SLOTS), MOST_SLOTS)
+    layout = cm.Layout(cm.Tree(counts), orders, slots)
+    spark, name = rows.sparkSession, rows.columns[0]
+    shared = spark.sparkContext.broadcast((layout, read))
+    teaches = F.pmod(F.xxhash64(name), F.lit(TEACHERS)) == 0
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequences]:
+        read = shared.value[1]
+        items = (item.as_py() or b"" for batch in batches for item in batch.column(0).cast(pa.large_binary()))
+        return map(read, cut(items, RUN_BYTES))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout = shared.value[0]
+        table = np.zeros(2 * layout.cells, np.int32)
+        for symbols, sizes in runs(batches):
+            layout.count(table, symbols, sizes)
+        for block, start in enumerate(range(0, len(table), 2 * BLOCK)):
+            part = table[start : start + 2 * BLOCK]
+            if part.any():
+                packed = pa.compress(part.tobytes(), codec="zstd", asbytes=True)
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": pa.array([packed], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple, np.ndarray] = {}
+        cells, sums = shared.value[0].cells, {}
         for batch in batches:
-            for context, block, counts, own in zip(*batch.columns, strict=True):
-                both = sums.setdefault((context.as_py(), block.as_py()), np.zeros((2, BLOCK)))
-                both[int(own.as_py())] += np.frombuffer(counts.as_py(), np.float32)
-        for (context, block), (total, own) in sums.items():
-            odds = [cm.odds(t).tobytes() for t in (total, np.maximum(total - own, 0))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([context], pa.int32()), pa.array([block], pa.int32()), *(pa.array([o], pa.binary()) for o in odds)],
-                names=["context", "block", "odds", "others"],
-            )
-
-    dealt = parts.union(own_parts).repartition(ADDERS, "context", "block")
-    added = dealt.mapInArrow(add, "context int, block int, odds binary, others binary")
-    tables, others = ([np.zeros(cm.SLOTS, np.float16) for _ in range(cm.GATES)] for _ in range(2))
-    for row in added.collect():  # as many rows as blocks
-        at = slice(row["block"] // 2, (row["block"] + BLOCK) // 2)
-        tables[row["context"]][at] = np.frombuffer(row["odds"], np.float16)
-        others[row["context"]][at] = np.frombuffer(row["others"], np.float16)
-    return cm.Model(tree, tables, learn_start(teachers, cm.Model(tree, others)))
-
-
-def learn_start(teachers: DataFrame, model: cm.Model) -> cm.Start:
-    """What texts should start with, learned in each task apart and merged."""
-    shared = teachers.sparkSession.sparkContext.broadcast(model)
+            for block, counts in zip(*batch.columns, strict=True):
+                size = 2 * min(BLOCK, cells - block.as_py() * BLOCK)
+                part = np.frombuffer(pa.decompress(counts.as_py(), 4 * size, codec="zstd"), np.int32)
+                sums[block.as_py()] = sums.get(block.as_py(), 0) + part.astype(np.int64)
+        for block, total in sums.items():
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "odds": pa.array([cm.odds(total).tobytes()], pa.binary())})
+
+    parts = rows.where(~teaches).coalesce(max(1, round(n_symbols / TABLE_SYMBOLS))).mapInArrow(count, "block int, counts binary")
+    table = np.zeros(layout.cells, np.int16)
+    for row in parts.repartition(32, "block").mapInArrow(add, "block int, odds binary").toLocalIterator():  # as many rows as blocks
+        part = np.frombuffer(row["odds"], np.int16)
+        table[row["block"] * BLOCK :][: len(part)] = part
+    model = cm.Model(layout, table)
+    known = spark.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = cm.PLAIN
+        for symbols, sizes in runs(batches):
+            start = known.value.learn(symbols, sizes, start)
+        yield pa.RecordBatch.from_pydict({f: pa.array([v.tobytes()], pa.binary()) for f, v in start._asdict().items()})
+
+    learned = rows.where(teaches).mapInArrow(learn, ", ".join(f"{f} binary" for f in cm.Start._fields)).collect()  # one small row per task
+    model.start = cm.merged([cm.Start(*(np.frombuffer(v).reshape(p.shape) for v, p in zip(r, cm.PLAIN, strict=True))) for r in learned])
+    return model
+
+
+def byte_counts(words: DataFrame) -> np.ndarray:
+    """How often each byte value occurs in the words, with a space after each."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = cm.PLAIN
-        for run in token_runs(_texts(batches), SCORED_BYTES):
-            start = shared.value.learn(run, start)
-        yield pa.RecordBatch.from_arrays([pa.array([v.astype(np.float32).tobytes()], pa.binary()) for v in start], names=start._fields)
+        total = np.zeros(256, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                total += np.bincount(spell(batch.column("word").to_pylist())[0], minlength=256)
+        yield pa.RecordBatch.from_pydict({"byte": pa.array(range(256), pa.int32()), "n": pa.array(total)})
 
-    rows = teachers.mapInArrow(work, ", ".join(f"{f} binary" for f in cm.Start._fields)).collect()  # one row per task
-    return cm.merged([cm.Start(*(np.frombuffer(v, np.float32).reshape(p.shape) for v, p in zip(r, cm.PLAIN, strict=True))) for r in rows])
+    counts = np.zeros(256, np.int64)
+    for row in words.select("word").mapInArrow(work, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect():
+        counts[row["byte"]] = row["n"]
+    return counts
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` of every text.
+    """Scores of every text, and what they rest on.
 
+    ``(doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte)``.
     Tokens are the words of a text, in lower case, and one end; a null text has
     only the end.  ``base_score`` adds up the log10 of each token's smoothed
     frequency in ``training``; ``score`` is the model's log10 probability of
     the whole sequence of tokens, whatever white space stands between them.
+    ``bits_per_byte`` spreads it over the bytes of the tokens, each with one
+    byte after it.
     """
     spark = docs.sparkSession
     words = store(count_words(training), "words")
-    n_tokens, n_words = (x or 0 for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
+    often = (F.col("n") >= common_from(words)) & (F.octet_length("word") <= COMMON_BYTES) | (F.col("word") == F.lit(END))
+    n, rare = F.col("n"), ~often
+    totals = words.agg(
+        F.sum("n"), F.count("*"), F.sum(F.when(rare, n)), F.count_if(rare), F.count_if(rare & (n == 1)), F.count_if(rare & (n == 2))
+    ).first()
+    n_tokens, n_words, in_gaps, n_rare, once, twice = (x or 0 for x in totals)
     below = float(np.log10(n_tokens + n_words + 1))
-    often = (F.col("n") >= COMMON_SHARE * n_tokens) & (F.octet_length("word") <= COMMON_BYTES)
     common = {bytes(r["word"]): r["n"] for r in words.where(often).toLocalIterator()}
-    costs = {w: float(np.log10(n + 1)) - below for w, n in common.items()}
-    shared = spark.sparkContext.broadcast((costs, train(training, words, n_tokens, n_words)))
+    ends = common.pop(END, 0)
+    ids = {w: i for i, w in enumerate(common, END_SYMBOL + 1)}
+    counts = np.array([in_gaps, ends, *common.values()], np.int64)
+    text_model = train(training.select("text"), partial(read_texts, ids), counts, TEXT_ORDERS)
+    rest = words.where(rare)
+    spelling_model = train(rest.select("word"), spell, byte_counts(rest), SPELLING_ORDERS)
+    costs = np.log10(np.array([0, ends, *common.values()]) + 1) - below
+    shared, spelling = spark.sparkContext.broadcast((ids, costs, text_model)), spark.sparkContext.broadcast(spelling_model)
 
     def prepare():
-        costs, model = shared.value
+        ids, costs, model = shared.value
 
         def all_texts(texts: list[bytes]) -> dict[str, list]:
-            out = {"n_tokens": [], "n_common": [], "common_score": [], "rare": []}
-            read = []
-            for text in texts:
-                tokens = [*text.lower().split(), cm.END]
-                found = [costs[w] for w in tokens if w in costs]
-                out["n_tokens"].append(len(tokens))
-                out["n_common"].append(len(found))
-                out["common_score"].append(sum(found))
-                out["rare"].append([w for w in tokens if w not in costs])
-                read.append(cm.token_bytes(tokens[:-1]))
+            n = len(texts)
+            n_tokens, n_gaps, n_bytes = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, np.int64)
+            base, bits, rare = np.zeros(n), np.zeros(n), [None] * n
             # Texts of like length go together, so that few steps serve many of them.
-            order = np.argsort([len(t) for t in read])
-            bits = np.zeros(len(texts))
-            bits[order] = np.concatenate([model.bits(run) for run in token_runs((read[i] for i in order), SCORED_BYTES)])
-            return out | {"score": -bits * np.log10(2)}
+            order = sorted(range(n), key=lambda i: len(texts[i]))
+            begin = 0
+            for run in cut((texts[i] for i in order), RUN_BYTES):
+                at = order[begin : begin + len(run)]
+                begin += len(run)
+                symbols, sizes = read_texts(ids, run)
+                owner = np.repeat(np.arange(len(run)), sizes)
+                n_tokens[at], bits[at] = sizes, model.bits(symbols, sizes)
+                n_gaps[at] = np.bincount(owner, symbols == GAP_SYMBOL, len(run))
+                base[at] = np.bincount(owner, np.where(symbols == GAP_SYMBOL, 0, costs[symbols]), len(run))
+                for i, text in zip(at, run, strict=True):
+                    own = text.lower().split()
+                    n_bytes[i] = sum(map(len, own)) + len(own) + 1
+                    new = Counter(w for w in own if w not in ids)
+                    rare[i] = [{"word": w, "times": t} for w, t in new.items()]
+            scores = -bits * np.log10(2)
+            return {"n_tokens": n_tokens, "n_gaps": n_gaps, "n_bytes": n_bytes, "base": base, "own": scores, "rare": rare}
 
         return all_texts
 
-    schema = "n_tokens long, n_common long, common_score double, score double, rare array<binary>"
+    # A word in a gap was counted in training, with a part of each count left for new words; those are spelled.
+    taken = once / (once + 2 * twice) if once and twice else 0.5
+    left = float(np.log10(taken * n_rare / in_gaps)) if n_rare else 0.0
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.column("n").to_numpy(zero_copy_only=False)
+            times = batch.column("times").to_numpy()
+            own = np.log10(np.maximum(n - taken, 1e-9) / max(in_gaps, 1))
+            new = np.flatnonzero(n == 0)
+            begin = 0
+            for run in cut(batch.column("word").take(pa.array(new)).to_pylist(), RUN_BYTES):
+                own[new[begin : begin + len(run)]] = left - spelling.value.bits(*spell(run)) * np.log10(2)
+                begin += len(run)
+            columns = [batch.column("row"), pa.array(times * (n > 0)), pa.array(times * (np.log10(n + 1) - below)), pa.array(times * own)]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "known", "base", "own"])
+
+    schema = "n_tokens long, n_gaps long, n_bytes long, base double, own double, rare array<struct<word: binary, times: long>>"
     scored = map_texts(docs, ["doc_id"], prepare, schema, as_bytes=True)
     scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(words.where(~often), "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    sums = rare.groupBy("row").agg(
-        F.sum(F.log10(n + 1) - below).alias("rare_score"), F.count_if(n > 0).alias("n_rare")
-    )
+    gaps = scored.select("row", F.inline("rare")).join(rest, "word", "left")
+    # Only new words are spelled, so only these are handed on.
+    gaps = gaps.select("row", "times", F.coalesce("n", F.lit(0)).alias("n"), F.when(n.isNull(), F.col("word")).alias("word"))
+    filled = gaps.mapInArrow(fill, "row long, known long, base double, own double").groupBy("row")
+    sums = filled.agg(*(F.sum(c).alias(f"gap_{c}") for c in ("known", "base", "own")))
+    whole = F.col("own") + F.coalesce("gap_own", F.lit(0.0))
     return scored.join(sums, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        (F.col("n_tokens") - F.col("n_gaps") + F.coalesce("gap_known", F.lit(0)) - F.lit(int(not ends))).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("base") + F.coalesce("gap_base", F.lit(0.0))).alias("base_score"),
+        whole.alias("score"),
+        (-whole / F.lit(float(np.log10(2))) / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
