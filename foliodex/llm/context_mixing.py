@@ -30,8 +30,8 @@ RATE = 0.3
 # How much a sequence must show to move what it started with by half.
 TRUST = 20.0
 CORRECTIONS = 12
-# Log odds are stored as whole numbers in this unit, with the counter's level in the two lowest bits.
-UNIT = 512
+# Log odds are stored in so many steps to one, above the two lowest bits of a byte, which hold the counter's level.
+STEPS = 4
 
 
 class Tree:
@@ -53,7 +53,7 @@ class Tree:
             levels.append((np.flatnonzero(at != 2 * n - 2), at[at != 2 * n - 2]))
             at = np.where(at != 2 * n - 2, parent[at], at)
         self.size = n - 1
-        self.lengths = np.zeros(n, np.int64)
+        self.lengths = np.zeros(n, np.int32)
         for symbols, _ in levels:
             self.lengths[symbols] += 1
         self.starts = np.cumsum(self.lengths) - self.lengths
@@ -124,7 +124,7 @@ def odds(counts: np.ndarray) -> np.ndarray:
     pairs = counts.reshape(-1, 2)
     level = np.searchsorted(LEVELS, pairs.sum(1), side="right")
     logs = np.log((pairs[:, 1] + 0.3) / (pairs[:, 0] + 0.3))
-    return (np.rint(logs * (UNIT / 4)) * 4 + level).astype(np.int16)
+    return (np.clip(np.rint(logs * STEPS), -31, 31) * 4 + level).astype(np.int8)
 
 
 class Start(NamedTuple):
@@ -156,18 +156,18 @@ def merged(parts: list[Start]) -> Start:
 
 
 class Model:
-    """Scores sequences with a table of log odds and what sequences start with."""
+    """Scores sequences with a table of log odds."""
 
-    def __init__(self, layout: Layout, table: np.ndarray, start: Start = PLAIN):
-        self.layout, self.table, self.start = layout, table, start
+    def __init__(self, layout: Layout, table: np.ndarray):
+        self.layout, self.table = layout, table
 
-    def bits(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The bits that each sequence takes; they stand one after the other in ``symbols``."""
+    def bits(self, symbols: np.ndarray, sizes: np.ndarray, start: Start = PLAIN) -> np.ndarray:
+        """The bits that each sequence takes, beginning with ``start``; they stand one after the other in ``symbols``."""
         n = len(sizes)
         own = Start(
-            np.tile(self.start.weights, (n, 1)),
+            np.tile(start.weights, (n, 1)),
             np.full((n * GATES, INPUTS), TRUST),
-            np.tile(self.start.fixes, n),
+            np.tile(start.fixes, n),
             np.full(n * CORRECTIONS, TRUST),
         )
         return self._follow(symbols, sizes, np.repeat(np.arange(n), sizes), places(sizes) // STEP, own)
@@ -197,10 +197,10 @@ class Model:
             first, last = int(owner[some].min()), int(owner[some].max()) + 1
             whose = np.repeat(owner[some] - first, lengths)
             seen = [self.table[c] for c in self.layout.counters([c[some] for c in contexts], lengths, nodes)]
-            gate = (whose * 4 + (seen[1] & 3)) * 4 + (seen[2] & 3)
+            gate = whose * GATES + (seen[1] & 3) * 4 + (seen[2] & 3)
             weights, weights_seen = (w[first * GATES : last * GATES] for w in own[:2])
             fixes, fixes_seen = (f[first * CORRECTIONS : last * CORRECTIONS] for f in own[2:])
-            inputs = [s * np.float32(1 / UNIT) for s in seen]
+            inputs = [(s >> 2) * np.float32(1 / STEPS) for s in seen]
             mixed = sum(weights[:, k].astype(np.float32)[gate] * x for k, x in enumerate(inputs))
             cell = whose * CORRECTIONS + np.clip(mixed + CORRECTIONS / 2, 0, CORRECTIONS - 1).astype(np.int64)
             refined = np.clip(mixed + fixes.astype(np.float32)[cell], -14, 14)

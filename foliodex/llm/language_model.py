@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ GAP_SYMBOL, END_SYMBOL = 0, 1
 COMMON_WORDS, COMMON_TIMES, COMMON_BYTES = 150_000, 3, 64
 # Distinct words that a task counts before it hands them on.
 HELD_WORDS = 400_000
-# Counters of one context: two for each symbol learned from, within these bounds.
+# Counters of one context: one for so many symbols learned from, within these bounds. Bytes follow each other in fewer ways than words.
+TEXT_SHARE, SPELLING_SHARE = 1, 8
 FEWEST_SLOTS, MOST_SLOTS = 1 << 12, 1 << 23
 # Symbols behind one partial table, and the pairs of numbers in a block of it.
 TABLE_SYMBOLS = 5_000_000
@@ -115,13 +117,14 @@ def spell(words: list[bytes]) -> Sequences:
     return np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.int64), np.array([len(w) + 1 for w in words])
 
 
-def train(rows: DataFrame, read: Callable[[list[bytes]], Sequences], counts: np.ndarray, orders: tuple[int, int]) -> cm.Model:
-    """A model of the sequences that ``read`` makes of the one column of ``rows``.
+def train(rows: DataFrame, read: Callable[[list[bytes]], Sequences], counts: np.ndarray, orders: tuple[int, int], share: int) -> tuple[Broadcast, cm.Start]:
+    """A model of the sequences that ``read`` makes of the one column of ``rows``, and what new sequences start with.
 
-    ``counts`` tells about how often each symbol occurs in them.
+    ``counts`` tells about how often each symbol occurs in them; each context has
+    a counter for every ``share`` of these.
     """
     n_symbols = int(counts.sum())
-    slots = min(max(1 << (2 * n_symbols).bit_length(), FEWEST_SLOTS), MOST_SLOTS)
+    slots = min(max(1 << (n_symbols // share).bit_length(), FEWEST_SLOTS), MOST_SLOTS)
     layout = cm.Layout(cm.Tree(counts), orders, slots)
     spark, name = rows.sparkSession, rows.columns[0]
     shared = spark.sparkContext.broadcast((layout, read))
@@ -154,12 +157,11 @@ def train(rows: DataFrame, read: Callable[[list[bytes]], Sequences], counts: np.
             yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "odds": pa.array([cm.odds(total).tobytes()], pa.binary())})
 
     parts = rows.where(~teaches).coalesce(max(1, round(n_symbols / TABLE_SYMBOLS))).mapInArrow(count, "block int, counts binary")
-    table = np.zeros(layout.cells, np.int16)
+    table = np.zeros(layout.cells, np.int8)
     for row in parts.repartition(32, "block").mapInArrow(add, "block int, odds binary").toLocalIterator():  # as many rows as blocks
-        part = np.frombuffer(row["odds"], np.int16)
+        part = np.frombuffer(row["odds"], np.int8)
         table[row["block"] * BLOCK :][: len(part)] = part
-    model = cm.Model(layout, table)
-    known = spark.sparkContext.broadcast(model)
+    known = spark.sparkContext.broadcast(cm.Model(layout, table))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = cm.PLAIN
@@ -168,8 +170,8 @@ def train(rows: DataFrame, read: Callable[[list[bytes]], Sequences], counts: np.
         yield pa.RecordBatch.from_pydict({f: pa.array([v.tobytes()], pa.binary()) for f, v in start._asdict().items()})
 
     learned = rows.where(teaches).mapInArrow(learn, ", ".join(f"{f} binary" for f in cm.Start._fields)).collect()  # one small row per task
-    model.start = cm.merged([cm.Start(*(np.frombuffer(v).reshape(p.shape) for v, p in zip(r, cm.PLAIN, strict=True))) for r in learned])
-    return model
+    shared.destroy()  # all that needs it has been collected
+    return known, cm.merged([cm.Start(*(np.frombuffer(v).reshape(p.shape) for v, p in zip(r, cm.PLAIN, strict=True))) for r in learned])
 
 
 def byte_counts(words: DataFrame) -> np.ndarray:
@@ -212,14 +214,15 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     ends = common.pop(END, 0)
     ids = {w: i for i, w in enumerate(common, END_SYMBOL + 1)}
     counts = np.array([in_gaps, ends, *common.values()], np.int64)
-    text_model = train(training.select("text"), partial(read_texts, ids), counts, TEXT_ORDERS)
+    text_model, text_start = train(training.select("text"), partial(read_texts, ids), counts, TEXT_ORDERS, TEXT_SHARE)
     rest = words.where(rare)
-    spelling_model = train(rest.select("word"), spell, byte_counts(rest), SPELLING_ORDERS)
+    spelling, spelling_start = train(rest.select("word"), spell, byte_counts(rest), SPELLING_ORDERS, SPELLING_SHARE)
     costs = np.log10(np.array([0, ends, *common.values()]) + 1) - below
-    shared, spelling = spark.sparkContext.broadcast((ids, costs, text_model)), spark.sparkContext.broadcast(spelling_model)
+    shared = spark.sparkContext.broadcast((ids, costs))
 
     def prepare():
-        ids, costs, model = shared.value
+        ids, costs = shared.value
+        model = text_model.value
 
         def all_texts(texts: list[bytes]) -> dict[str, list]:
             n = len(texts)
@@ -233,7 +236,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                 begin += len(run)
                 symbols, sizes = read_texts(ids, run)
                 owner = np.repeat(np.arange(len(run)), sizes)
-                n_tokens[at], bits[at] = sizes, model.bits(symbols, sizes)
+                n_tokens[at], bits[at] = sizes, model.bits(symbols, sizes, text_start)
                 n_gaps[at] = np.bincount(owner, symbols == GAP_SYMBOL, len(run))
                 base[at] = np.bincount(owner, np.where(symbols == GAP_SYMBOL, 0, costs[symbols]), len(run))
                 for i, text in zip(at, run, strict=True):
@@ -258,7 +261,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             new = np.flatnonzero(n == 0)
             begin = 0
             for run in cut(batch.column("word").take(pa.array(new)).to_pylist(), RUN_BYTES):
-                own[new[begin : begin + len(run)]] = left - spelling.value.bits(*spell(run)) * np.log10(2)
+                own[new[begin : begin + len(run)]] = left - spelling.value.bits(*spell(run), spelling_start) * np.log10(2)
                 begin += len(run)
             columns = [batch.column("row"), pa.array(times * (n > 0)), pa.array(times * (np.log10(n + 1) - below)), pa.array(times * own)]
             yield pa.RecordBatch.from_arrays(columns, names=["row", "known", "base", "own"])
