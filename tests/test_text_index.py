@@ -63,3 +63,10 @@ def test_a_line_end_after_a_count_is_malformed(spark):
     lines = spark.createDataFrame(rows, "part_file string, line_no bigint, value string")
     assert sorted(r.line_no for r in tix.quarantine(lines).collect()) == [0, 1]
     assert [r.tf for r in tix.import_postings(lines).collect()] == [5]
+
+
+def test_a_line_is_split_once_however_many_postings_it_has(spark, capsys):
+    lines = spark.createDataFrame(LINES, "part_file string, line_no bigint, value string")
+    capsys.readouterr()
+    tix.import_postings(lines).explain()
+    assert capsys.readouterr().out.count("split(") == 1
