@@ -5,8 +5,9 @@ of each, whatever order all tokens are put in.  Here every order starts with
 the tokens that the fewest documents hold, so passages that are quoted
 everywhere and what whole families of texts have in common do not make
 candidates.  Candidates meet under one order, at places where similar sets can
-meet.  They must then share enough first tokens under the other orders, and
-only then are their whole sets compared.
+meet.  They must then share enough first tokens under the other orders, which
+are worked out for these documents alone, and only then are their whole sets
+compared.
 
 Documents with equal sets are handled once.  In a large group of near copies
 the pairs would grow with the square of its size, so links are first sought
@@ -33,7 +34,7 @@ WORDS = 4
 PERCENT = 85
 
 # Hashed words a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 # Documents are counted per token in a table of this many slots, dealt over blocks.  It takes 32 MB at every
 # corpus size.  Tokens that share a slot look more frequent than they are, which alters the order, not the result.
@@ -41,7 +42,7 @@ BLOCKS, BLOCK_SLOTS = 1 << 10, 1 << 15
 
 # Multipliers that give the different orders; all are odd, so no two tokens become equal.
 ORDERS = (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-FIRSTS = ("first", "second", "third")
+FURTHER = ("second", "third")
 
 
 class Shingles:
@@ -84,10 +85,22 @@ def prefix(keys: np.ndarray, percent: int) -> np.ndarray:
     return keys[: len(keys) - -(-percent * len(keys) // 100) + 1]
 
 
+def gaps(numbers: np.ndarray) -> bytes:
+    """Ascending 16-bit numbers as the gaps between them, all low bytes before all high ones."""
+    between = np.diff(numbers, prepend=np.uint16(0)).astype("<u2")
+    return between.view(np.uint8).reshape(-1, 2).T.tobytes()
+
+
+def from_gaps(packed: bytes) -> np.ndarray:
+    low, high = np.frombuffer(packed, np.uint8).reshape(2, -1).astype(np.int64)
+    return np.cumsum(low + 256 * high)
+
+
 def token_levels(docs: DataFrame, words: int) -> np.ndarray:
     """For each slot of the table, the number of documents that hold its tokens, as a power of two.
 
-    Tasks send the slots of their tokens block by block, two bytes for each.
+    Tasks send the slots of their tokens block by block, as gaps between one and
+    the next.  Gaps are small, so their high bytes stand together and store well.
     """
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +113,7 @@ def token_levels(docs: DataFrame, words: int) -> np.ndarray:
                 ends = np.searchsorted(found, np.arange(1, BLOCKS + 1) * BLOCK_SLOTS)
                 parts = np.split((found % BLOCK_SLOTS).astype(np.uint16), ends[:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(BLOCKS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
+                    [pa.array(range(BLOCKS), pa.int32()), pa.array([gaps(x) for x in parts], pa.binary())],
                     names=["block", "slots"],
                 )
 
@@ -109,7 +122,7 @@ def token_levels(docs: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for block, found in zip(batch.column("block").to_pylist(), batch.column("slots"), strict=True):
                 own = counts.setdefault(block, np.zeros(BLOCK_SLOTS, np.int64))
-                own += np.bincount(np.frombuffer(found.as_buffer(), np.uint16), minlength=BLOCK_SLOTS)
+                own += np.bincount(from_gaps(found.as_py()), minlength=BLOCK_SLOTS)
         for block, own in counts.items():
             levels = np.log2(np.maximum(own, 1)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([levels.tobytes()])], names=["block", "levels"])
@@ -123,39 +136,58 @@ def token_levels(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, levels, words: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, digest, first, second, third)``: set size, a digest of the set, its first tokens in each order."""
+    """``(doc_id, n_shingles, digest, first)``: set size, a digest of the set, its first tokens in the first order."""
 
     def prepare():
         shingles = Shingles(words)
 
         def all_texts(texts: list[bytes]) -> dict[str, list]:
             sets = [shingles(t) for t in texts]
-            firsts = {
-                name: [prefix(ordered(s, levels.value, order), percent).view(np.int64) for s in sets]
-                for order, name in enumerate(FIRSTS)
-            }
             return {
                 "n_shingles": [len(s) for s in sets],
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                **firsts,
+                "first": [prefix(ordered(s, levels.value), percent).view(np.int64) for s in sets],
             }
 
         return all_texts
 
-    added = "n_shingles long, digest binary, " + ", ".join(f"{name} array<long>" for name in FIRSTS)
-    return map_texts(docs, ["doc_id"], prepare, added, as_bytes=True)
+    return map_texts(docs, ["doc_id"], prepare, "n_shingles long, digest binary, first array<long>", as_bytes=True)
+
+
+def further_tokens(docs: DataFrame, levels, words: int, percent: int) -> DataFrame:
+    """``(doc_id, n, second, third)``: set size and first tokens in the further orders; copies of a row count once."""
+
+    def prepare():
+        shingles = Shingles(words)
+
+        def all_texts(texts: list[bytes]) -> dict[str, list]:
+            sets = [shingles(t) for t in texts]
+            firsts = {
+                name: [prefix(ordered(s, levels.value, order), percent).view(np.int64) for s in sets]
+                for order, name in enumerate(FURTHER, 1)
+            }
+            return {"n": [len(s) for s in sets], **firsts}
+
+        return all_texts
+
+    added = "n long, " + ", ".join(f"{name} array<long>" for name in FURTHER)
+    return map_texts(docs, ["doc_id"], prepare, added, as_bytes=True).dropDuplicates(["doc_id"])
+
+
+def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents that stand in the stored table ``pairs``."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return only(docs.select("doc_id", "text"), wanted, "doc_id")
 
 
 def verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar enough; repeated rows of a document repeat its pairs."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = only(docs.select("doc_id", "text"), wanted, "doc_id")
 
     def prepare():
         shingles = Shingles(words)
         return lambda own: {"tokens": [shingles(t).tobytes() for t in own]}
 
-    sets = store(map_texts(texts, ["doc_id"], prepare, "tokens binary", as_bytes=True), "sets")
+    sets = store(map_texts(_texts_of(pairs, docs), ["doc_id"], prepare, "tokens binary", as_bytes=True), "sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,12 +225,11 @@ def promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     What two sets share beyond the first tokens of one lies in the rest of that
     set, whose size is known.
     """
-    further = FIRSTS[1:]
     for side in ("a", "b"):
-        own = [F.col(name).alias(f"{side}_{name}") for name in ("n", *further)]
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), *own), side)
+        own = [F.col(name).alias(f"{side}_{name}") for name in ("n", *FURTHER)]
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), *own), side)
     rest = F.ceil(percent * F.greatest("a_n", "b_n") / 100) - 1
-    for name in further:
+    for name in FURTHER:
         first = F.size(F.array_intersect(f"a_{name}", f"b_{name}"))
         pairs = pairs.where((first > 0) & _enough(first + rest, "a_n", "b_n", percent))
     return pairs.select("a", "b")
@@ -219,13 +250,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     filled = described.where("n_shingles > 0")
     ids = filled.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.min("row").alias("row"))
     ids = store(ids, "set-ids")
-    sets = filled.withColumnRenamed("n_shingles", "n").join(ids.where("set_id is not null").select("set_id", "row"), "row")
+    own = filled.select("row", F.col("n_shingles").alias("n"), "first")
+    sets = store(own.join(ids.where("set_id is not null").select("set_id", "row"), "row").drop("row"), "sets-first")
     firsts = sets.select("set_id", "n", F.posexplode("first").alias("place", "token"))
     several = firsts.groupBy("token").count().where("count > 1")
     shared = store(firsts.join(several.select("token"), "token", "left_semi"), "shared")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
-        candidates = store(promising(store(pairs, f"{name}-met"), sets, percent), f"{name}-candidates")
+        met = store(pairs, f"{name}-met")
+        further = store(further_tokens(_texts_of(met, docs), levels, words, percent), f"{name}-further")
+        candidates = store(promising(met, further, percent), f"{name}-candidates")
         return verify(candidates, docs, words, percent)
 
     # The pivot of a token is the document that has the fewest rarer tokens, so it lies in the middle of a family of

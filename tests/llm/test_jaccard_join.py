@@ -1,5 +1,6 @@
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -92,6 +93,23 @@ def test_similar_sets_share_first_tokens_in_every_order():
             assert np.intersect1d(*first).size
 
 
+def test_gaps_give_back_their_numbers_and_store_well():
+    rng = np.random.default_rng(5)
+    for n in (0, 1, 5_000):
+        numbers = np.sort(rng.integers(0, jaccard_join.BLOCK_SLOTS, n).astype(np.uint16))
+        packed = jaccard_join.gaps(numbers)
+        assert jaccard_join.from_gaps(packed).tolist() == numbers.tolist()
+    assert len(zlib.compress(packed)) < 0.6 * len(zlib.compress(numbers.tobytes()))
+
+
+def test_only_one_order_is_stored_for_every_document(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, None)], "doc_id long, text string")
+    levels = spark.sparkContext.broadcast(FLAT)
+    assert jaccard_join.describe(docs, levels, 4, 85).columns == ["doc_id", "n_shingles", "digest", "first"]
+    twice = jaccard_join.further_tokens(docs.union(docs), levels, 4, 85).collect()
+    assert sorted((r.doc_id, r.n, len(r.second), len(r.third)) for r in twice) == [(1, 3, 1, 1), (2, 0, 0, 0)]
+
+
 def test_levels_tell_how_many_documents_hold_a_token(spark):
     texts = [f"a passage that all quote own{i} more{i} words{i} here{i}" for i in range(40)]
     docs = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string").repartition(3)
