@@ -22,9 +22,11 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 INITIAL = -1
 CHANGES_KEPT = 10
+SPREAD = 4  # tasks that merge changes, for each task that reads them
 
 _COMMITS = "number bigint, folder string, whole boolean, written_at bigint"
 
@@ -108,10 +110,19 @@ def read(spark: SparkSession, root: str, group: list[str] | None = None, before:
     changes = [f"{root}/data/{w.folder}" for n, w in known.items() if n > whole]
     if not changes:
         return table
-    changed = spark.read.parquet(*changes)
-    last = changed.groupBy(*group).agg(F.max("_number").alias("_number"))
-    new = changed.join(last, [*group, "_number"]).where(~F.col("_gone"))
-    return table.join(last, group, "left_anti").select(*table.columns).unionByName(new.select(*table.columns))
+    first = table.withColumn("_number", F.lit(whole).cast("bigint")).withColumn("_gone", F.lit(False))
+    rows = _spread(first.unionByName(spark.read.parquet(*changes)), group)
+    latest = rows.withColumn("_latest", F.max("_number").over(Window.partitionBy(*group)))
+    return latest.where((F.col("_number") == F.col("_latest")) & ~F.col("_gone")).select(*table.columns)
+
+
+def _spread(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Deal the stored ``rows`` over more tasks than the session would, if they are many.
+
+    A stream keeps the few partitions it started with, however large its table grows.
+    """
+    tasks = SPREAD * rows.rdd.getNumPartitions()
+    return rows.repartition(tasks, *group) if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows
 
 
 def append(df: DataFrame, root: str, number: int) -> None:

@@ -107,3 +107,23 @@ def test_one_process_indexes_another_rebuilds_and_a_third_searches(tmp_path):
     (folder / "a.txt").write_text("the cat\n")
     run("index", target, folder)
     assert run("search", target, "the dog bird") == ["FOUND 1 b.txt 4", "FOUND 2 a.txt 1", "MISSING dog 1"]
+
+
+def test_changes_are_merged_in_one_shuffle_over_more_tasks_than_a_stream_has(spark, tmp_path, capsys):
+    def rows(start: int):
+        return spark.range(start, start + 5, 1, 3).selectExpr("concat('d', id) AS doc_id", "id AS tf")
+
+    versions.start(rows(0), f"{tmp_path}/t")
+    versions.change(rows(3), f"{tmp_path}/t", 0, ["doc_id"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        table = versions.read(spark, f"{tmp_path}/t", ["doc_id"])
+        capsys.readouterr()
+        table.explain()
+        plan = capsys.readouterr().out
+        assert table.count() == 8
+        assert table.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
