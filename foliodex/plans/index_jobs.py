@@ -34,6 +34,10 @@ from foliodex.sources import store, tables, versions
 from foliodex.sources import text_index as tix
 
 
+# Tasks that count the words of texts, for each task that reads them.
+TEXT_TASKS = 8
+
+
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out or scratch_path(spark, name)
 
@@ -292,14 +296,17 @@ def diff_index_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Only documents that the feed names are read, and those of a path that the
     listing has more than once, of which the state after the feed keeps one.
+    Texts are dealt by path over as many tasks as their size asks for, since a task
+    holds all words of its texts at once.
     """
     files = tables.read_distinct(spark, sf_dir, "shelf_files")
     events = tables.read_distinct(spark, sf_dir, "file_events")
+    tasks = TEXT_TASKS * sum(tables.read_table(spark, sf_dir, name).rdd.getNumPartitions() for name in ("shelf_files", "file_events"))
     relisted = files.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     touched = events.select("path").union(relisted.select("path")).select(tx.base_name("path").alias("doc_id")).distinct()
 
     def of_touched(df: DataFrame) -> DataFrame:
-        return df.withColumn("doc_id", tx.base_name("path")).join(touched, "doc_id", "left_semi")
+        return df.withColumn("doc_id", tx.base_name("path")).join(touched, "doc_id", "left_semi").repartition(tasks, "path")
 
     before, feed = of_touched(files), of_touched(events).drop("doc_id")
     after = changes.current_state(before.drop("doc_id"), feed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -75,3 +76,9 @@ def test_no_cross_or_nested_loop_joins(spark, folder, capsys, job):
     plan = plan_text(getattr(module, job)(spark, folder), capsys)
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_index_versions_are_compared_over_more_tasks_than_read_the_texts(spark, folder, capsys):
+    plan = plan_text(index_jobs.diff_index_versions(spark, folder), capsys)
+    dealt = re.findall(r"hashpartitioning\(path#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert dealt and all(int(n) >= 2 * index_jobs.TEXT_TASKS for n in dealt)
