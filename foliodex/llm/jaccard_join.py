@@ -26,6 +26,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from foliodex.llm.common import map_texts, only, read_documents, runs, store
 from foliodex.llm.components import components
@@ -253,8 +254,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     own = filled.select("row", F.col("n_shingles").alias("n"), "first")
     sets = store(own.join(ids.where("set_id is not null").select("set_id", "row"), "row").drop("row"), "sets-first")
     firsts = sets.select("set_id", "n", F.posexplode("first").alias("place", "token"))
-    several = firsts.groupBy("token").count().where("count > 1")
-    shared = store(firsts.join(several.select("token"), "token", "left_semi"), "shared")
+    # tokens are counted where they meet, so each is shuffled once
+    holders = firsts.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("token")))
+    shared = store(holders.where("holders > 1").drop("holders"), "shared")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         met = store(pairs, f"{name}-met")
