@@ -4,10 +4,13 @@ Two sets can only be similar enough if they share a token among the first few
 of each, whatever order all tokens are put in.  Here every order starts with
 the tokens that the fewest documents hold, so passages that are quoted
 everywhere and what whole families of texts have in common do not make
-candidates.  Candidates meet under one order, at places where similar sets can
-meet.  They must then share enough first tokens under the other orders, which
-are worked out for these documents alone, and only then are their whole sets
-compared.
+candidates.  Most of these first tokens are held by one document only.  They are
+left out before documents meet, so that little is shuffled.
+
+Candidates meet under one order, at places where similar sets can meet, and then
+their whole sets are compared.  Where documents meet many others, most of these
+are not similar.  Such candidates must first share enough first tokens under the
+other orders, which are worked out for these documents alone.
 
 Documents with equal sets are handled once.  In a large group of near copies
 the pairs would grow with the square of its size, so links are first sought
@@ -19,6 +22,7 @@ pair that could join two components is compared, so the components are exact.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +45,13 @@ REMEMBERED = 200_000
 # corpus size.  Tokens that share a slot look more frequent than they are, which alters the order, not the result.
 BLOCKS, BLOCK_SLOTS = 1 << 10, 1 << 15
 
+# First tokens held by several documents set a bit in a table of BLOCKS times so many, 16 MB at every corpus size.
+# Tokens that share a bit with one of them are looked at in vain, which costs time but alters no result.
+BLOCK_BITS = 1 << 17
+
+# Above so many pairs for each document in them, the further orders are asked before whole texts are sent.
+CROWDED = 4
+
 # Multipliers that give the different orders; all are odd, so no two tokens become equal.
 ORDERS = (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 FURTHER = ("second", "third")
@@ -87,14 +98,15 @@ def prefix(keys: np.ndarray, percent: int) -> np.ndarray:
 
 
 def gaps(numbers: np.ndarray) -> bytes:
-    """Ascending 16-bit numbers as the gaps between them, all low bytes before all high ones."""
-    between = np.diff(numbers, prepend=np.uint16(0)).astype("<u2")
-    return between.view(np.uint8).reshape(-1, 2).T.tobytes()
+    """Ascending unsigned numbers as the gaps between them, all low bytes before all higher ones."""
+    between = np.diff(numbers, prepend=numbers.dtype.type(0))
+    return between.astype(between.dtype.newbyteorder("<")).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
-def from_gaps(packed: bytes) -> np.ndarray:
-    low, high = np.frombuffer(packed, np.uint8).reshape(2, -1).astype(np.int64)
-    return np.cumsum(low + 256 * high)
+def from_gaps(packed: bytes, size: int = 2) -> np.ndarray:
+    """The numbers behind ``gaps``, which had ``size`` bytes each."""
+    columns = np.frombuffer(packed, np.uint8).reshape(size, -1).astype(np.int64)
+    return np.cumsum(sum(column << (8 * i) for i, column in enumerate(columns)))
 
 
 def token_levels(docs: DataFrame, words: int) -> np.ndarray:
@@ -155,6 +167,66 @@ def describe(docs: DataFrame, levels, words: int, percent: int) -> DataFrame:
     return map_texts(docs, ["doc_id"], prepare, "n_shingles long, digest binary, first array<long>", as_bytes=True)
 
 
+def shared_bits(described: DataFrame) -> np.ndarray:
+    """A table of bits in which every first token that several documents hold has set its own.
+
+    Tasks send 40 bits of each token, block by block, as gaps between one and the next.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (_keys(batch.column("first")) << np.uint64(8)) >> np.uint64(24)
+            found.sort()
+            found = found[np.append([True, True], found[2:] != found[:-2])[: len(found)]]  # two of a kind tell enough
+            ends = np.searchsorted(found, np.arange(1, BLOCKS, dtype=np.uint64) << np.uint64(30))
+            parts = np.split((found & np.uint64((1 << 30) - 1)).astype(np.uint32), ends)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(BLOCKS), pa.int32()), pa.array([gaps(x) for x in parts], pa.binary())], names=["block", "tokens"]
+            )
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for block, tokens in zip(batch.column("block").to_pylist(), batch.column("tokens"), strict=True):
+                held.setdefault(block, []).append(from_gaps(tokens.as_py(), 4).astype(np.uint32))
+        for block, parts in held.items():
+            tokens = np.sort(np.concatenate(parts))
+            bits = np.zeros(BLOCK_BITS, np.uint8)
+            bits[tokens[1:][tokens[1:] == tokens[:-1]] >> 13] = 1
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([np.packbits(bits).tobytes()])], names=["block", "bits"])
+
+    sent = described.select("first").mapInArrow(send, "block int, tokens binary").where(F.length("tokens") > 0)
+    rows = sent.repartition("block").mapInArrow(mark, "block int, bits binary").toArrow()
+    table = np.zeros((BLOCKS, BLOCK_BITS // 8), np.uint8)
+    for block, own in zip(rows["block"], rows["bits"], strict=True):
+        table[block.as_py()] = np.frombuffer(own.as_py(), np.uint8)
+    return table.ravel()
+
+
+def _keys(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def held_by_several(described: DataFrame, bits) -> DataFrame:
+    """``(row, n, held)``: of each set's first tokens those whose bit is set, each with its place among all of them."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _keys(batch.column("first"))
+            bit = (keys << np.uint64(8)) >> np.uint64(37)
+            stays = (bits.value[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128 > 0
+            ends = np.append(0, np.cumsum(batch.column("first").value_lengths().to_numpy(zero_copy_only=False)))
+            places = np.arange(len(keys)) - np.repeat(ends[:-1], np.diff(ends))
+            tokens = pa.StructArray.from_arrays(
+                [pa.array(places[stays], pa.int32()), pa.array(keys[stays].view(np.int64))], names=["place", "token"]
+            )
+            held = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(stays))[ends], pa.int32()), tokens)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("n_shingles"), held], names=["row", "n", "held"])
+
+    kept = described.select("row", "n_shingles", "first").mapInArrow(keep, "row long, n long, held array<struct<place: int, token: long>>")
+    return kept.where(F.size("held") > 0)
+
+
 def further_tokens(docs: DataFrame, levels, words: int, percent: int) -> DataFrame:
     """``(doc_id, n, second, third)``: set size and first tokens in the further orders; copies of a row count once."""
 
@@ -182,26 +254,26 @@ def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar enough; repeated rows of a document repeat its pairs."""
+    """The pairs ``(a, b)`` whose sets are similar enough; repeated rows of a document repeat its pairs.
+
+    Packed texts are sent, as they take less room than their sets.
+    """
 
     def prepare():
-        shingles = Shingles(words)
-        return lambda own: {"tokens": [shingles(t).tobytes() for t in own]}
+        return lambda own: {"packed": [zlib.compress(t) for t in own]}
 
-    sets = store(map_texts(_texts_of(pairs, docs), ["doc_id"], prepare, "tokens binary", as_bytes=True), "sets")
+    texts = store(map_texts(_texts_of(pairs, docs), ["doc_id"], prepare, "packed binary", as_bytes=True), "texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingles(words)
         for batch in batches:
-            left, right = (batch.column(c) for c in ("left", "right"))
-            similar = [
-                alike(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), percent)
-                for x, y in zip(left, right, strict=True)
-            ]
+            both = zip(batch.column("left"), batch.column("right"), strict=True)
+            similar = [alike(*(shingles(zlib.decompress(t.as_py())) for t in pair), percent) for pair in both]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     return (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("left")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("right")), "b")
+        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("packed").alias("left")), "a")
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("packed").alias("right")), "b")
         .select("a", "b", "left", "right")
         .mapInArrow(compare, pairs.schema)
     )
@@ -251,33 +323,38 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     filled = described.where("n_shingles > 0")
     ids = filled.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.min("row").alias("row"))
     ids = store(ids, "set-ids")
-    own = filled.select("row", F.col("n_shingles").alias("n"), "first")
-    sets = store(own.join(ids.where("set_id is not null").select("set_id", "row"), "row").drop("row"), "sets-first")
-    firsts = sets.select("set_id", "n", F.posexplode("first").alias("place", "token"))
+    bits = docs.sparkSession.sparkContext.broadcast(shared_bits(described))
+    sets = held_by_several(described, bits).join(ids.where("set_id is not null").select("set_id", "row"), "row")
+    firsts = sets.select("set_id", "n", F.inline("held"))
+    # The pivot of a token is the document that has the fewest rarer tokens, so it lies in the middle of a family of
+    # edited copies.  Ties go to the smallest id after flipping the bits that a hash of the token names.
+    flipped = F.col("set_id").bitwiseXOR(F.xxhash64("token"))
+    same = Window.partitionBy("token")
+    pivot = F.min(F.struct("place", flipped.alias("flipped"), "set_id", "n")).over(same)
     # tokens are counted where they meet, so each is shuffled once
-    holders = firsts.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("token")))
-    shared = store(holders.where("holders > 1").drop("holders"), "shared")
+    holders = firsts.withColumns({"holders": F.count(F.lit(1)).over(same), "pivot": pivot})
+    shared = store(holders.where("holders > 1").withColumn("pivot", F.col("pivot").dropFields("flipped")), "shared")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         met = store(pairs, f"{name}-met")
-        further = store(further_tokens(_texts_of(met, docs), levels, words, percent), f"{name}-further")
-        candidates = store(promising(met, further, percent), f"{name}-candidates")
-        return verify(candidates, docs, words, percent)
-
-    # The pivot of a token is the document that has the fewest rarer tokens, so it lies in the middle of a family of
-    # edited copies.  Ties go to the smallest id after flipping the bits that a hash of the token names.
-    flipped = F.col("set_id").bitwiseXOR(F.xxhash64("token"))
-    pivots = shared.groupBy("token").agg(F.min(F.struct("place", flipped.alias("id"), "set_id"))["set_id"].alias("pivot"))
-    centre = shared.join(pivots, "token").where("set_id = pivot").select("token", "set_id", "n", "place")
-    links = store(similar(_pairs(shared, centre, percent), "pivot"), "links")
-
-    # What is left: documents that share a token but lie in different components so far.
-    placed = store(_with_component(shared, components(links)), "placed")
-    per_token = placed.groupBy("token", "component").count().groupBy("token")
-    mixed = per_token.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("n_components"))
-    open_rows = placed.join(mixed.where("n_components > 1").select("token", "main"), "token")
-    rest = _pairs(open_rows, open_rows.where("component <> main"), percent, apart=True)
-    links = links.unionByName(similar(rest, "open"))
+        if met.count() > CROWDED * met.select(F.explode(F.array("a", "b"))).distinct().count():
+            further = store(further_tokens(_texts_of(met, docs), levels, words, percent), f"{name}-further")
+            met = store(promising(met, further, percent), f"{name}-candidates")
+        return verify(met, docs, words, percent)
+
+    centred = shared.select(F.struct("set_id", "n", "place").alias("x"), F.col("pivot").alias("y"))
+    links = store(similar(_pairs(centred, percent), "pivot"), "links")
+
+    # What is left: documents that share a token but lie in different components so far.  The first token that a pair
+    # shares decides, so where one of the two is its pivot, they have been compared.
+    others = shared.where("holders > 2 and set_id <> pivot.set_id").drop("holders", "pivot")
+    placed = _with_component(others, components(links))
+    ends = placed.withColumns({"lowest": F.min("component").over(same), "highest": F.max("component").over(same)})
+    mixed = store(ends.where("lowest <> highest").drop("lowest", "highest"), "mixed")
+    per_token = mixed.groupBy("token", "component").count().groupBy("token")
+    open_rows = mixed.join(per_token.agg(F.max(F.struct("count", "component"))["component"].alias("main")), "token")
+    rest = open_rows.alias("x").join(open_rows.where("component <> main").alias("y"), F.col("x.token") == F.col("y.token"))
+    links = links.unionByName(similar(_pairs(rest.where("x.component <> y.component"), percent), "open"))
 
     joined = _with_component(ids, components(links)).select("digest", "component")
     return described.join(joined, "digest", "left").select(
@@ -285,17 +362,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     )
 
 
-def _pairs(rows: DataFrame, others: DataFrame, percent: int, apart: bool = False) -> DataFrame:
-    """Distinct pairs ``(a, b)`` that share a token and can be similar enough; ``apart``: of different components.
+def _pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of the sets ``x`` and ``y`` that meet under a token and can be similar enough.
 
     The first token that two sets share in an order is followed by all others
     they share, so its places bound their number.
     """
-    met = rows.alias("x").join(others.alias("y"), F.col("x.token") == F.col("y.token"))
     left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     met = met.where((F.col("x.set_id") != F.col("y.set_id")) & _enough(left, "x.n", "y.n", percent))
-    if apart:
-        met = met.where("x.component <> y.component")
     return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
 

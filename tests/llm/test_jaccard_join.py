@@ -110,6 +110,40 @@ def test_only_one_order_is_stored_for_every_document(spark):
     assert sorted((r.doc_id, r.n, len(r.second), len(r.third)) for r in twice) == [(1, 3, 1, 1), (2, 0, 0, 0)]
 
 
+def test_gaps_of_wider_numbers():
+    numbers = np.array([0, 0, 7, 1 << 20, (1 << 30) - 1], np.uint32)
+    assert jaccard_join.from_gaps(jaccard_join.gaps(numbers), 4).tolist() == numbers.tolist()
+
+
+def test_tokens_of_one_document_are_not_sent(spark):
+    both = [f"w{i}" for i in range(60)]
+    texts = [" ".join(both), " ".join([*both, "more"]), " ".join(f"own{i}" for i in range(60)), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string").repartition(3)
+    levels = spark.sparkContext.broadcast(FLAT)
+    described = jaccard_join.describe(docs.withColumnRenamed("row", "doc_id"), levels, 4, 85).withColumnRenamed("doc_id", "row")
+    first = {r.row: r.first for r in described.collect()}
+    bits = spark.sparkContext.broadcast(jaccard_join.shared_bits(described))
+    held = {r.row: [(t.place, t.token) for t in r.held] for r in jaccard_join.held_by_several(described, bits).collect()}
+    shared = set(first[0]) & set(first[1])
+    assert shared and held == {i: [(place, t) for place, t in enumerate(first[i]) if t in shared] for i in (0, 1)}
+
+
+def test_crowded_documents_are_asked_for_further_orders(spark, monkeypatch):
+    rng = random.Random(4)
+    families = [[f"w{rng.randrange(80)}" for _ in range(60)] for _ in range(4)]
+    texts = dict(enumerate(edited(rng.choice(families), rng.randrange(5), rng) for _ in range(60)))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    asked = []
+    promising = jaccard_join.promising
+    monkeypatch.setattr(jaccard_join, "promising", lambda *given: asked.append(1) or promising(*given))
+    for crowded in (0, 1_000):
+        monkeypatch.setattr(jaccard_join, "CROWDED", crowded)
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(docs).collect()}
+        assert found == brute(texts)
+        assert bool(asked) == (crowded == 0)
+        asked.clear()
+
+
 def test_levels_tell_how_many_documents_hold_a_token(spark):
     texts = [f"a passage that all quote own{i} more{i} words{i} here{i}" for i in range(40)]
     docs = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string").repartition(3)
